@@ -137,3 +137,32 @@ def no_duplicates_of_readings(readings: DataFrame) -> DataFrame:
     fills = fill_gaps(gaps, standard_load_profile(readings), participants(readings))
     return check_no_duplicates(readings, fills)
 
+
+
+CHECK_NOT_NULL_SQL = """
+SELECT id, ts, val FROM meter_readings WHERE id IS NULL OR ts IS NULL OR val IS NULL
+"""
+
+OFF_GRID_READINGS_SQL = """
+SELECT id, ts, val FROM meter_readings
+WHERE minute(ts) NOT IN (0, 30) OR epoch_us(ts) % 60000000 <> 0
+"""
+
+READINGS_KEY_CONFLICTS_SQL = """
+SELECT id, ts, count(*) AS n_rows, count(DISTINCT val) AS n_values, min(val) AS min_val,
+       max(val) AS max_val
+FROM meter_readings GROUP BY id, ts HAVING count(DISTINCT val) >= 2
+"""
+
+CHECK_PROFILE_GAPLESS_SQL = """
+WITH m AS (
+  SELECT month(ts) AS mo, day(ts) AS d, hour(ts) AS h, sum(val)::DOUBLE / count(val) AS val
+  FROM meter_readings GROUP BY 1, 2, 3),
+y AS (SELECT DISTINCT year(ts) AS y FROM meter_readings),
+p AS (
+  SELECT make_timestamp(y, mo, d, h, 0, 0) AS ts, val FROM m, y
+  WHERE d <= CASE WHEN mo = 2 AND NOT ((y % 4 = 0 AND y % 100 <> 0) OR y % 400 = 0)
+                  THEN 28 ELSE 31 END),
+n AS (SELECT ts::DATE AS dt, ts, val, lead(ts) OVER (ORDER BY ts) AS nx FROM p)
+SELECT dt, ts, val FROM n WHERE nx - ts > INTERVAL 60 MINUTE
+"""

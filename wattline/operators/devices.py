@@ -98,3 +98,53 @@ WITH d AS (""" + DERIVE_DEVICES_SQL + """)
 SELECT id, name FROM device_registry
 UNION ALL SELECT id, name FROM d WHERE id NOT IN (SELECT id FROM device_registry)
 """
+
+UUID_SQL = "regexp_replace(md5({x}), '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})$', " \
+    "'\\1-\\2-\\3-\\4-\\5')"
+
+SERIES_BY_DEVICE_NAME_SQL = """
+SELECT """ + UUID_SQL.format(x="r.id") + """ AS device_id, r.ts, r.val
+FROM meter_readings r
+WHERE """ + UUID_SQL.format(x="r.id") + """ IN (
+  SELECT id FROM device_registry
+  WHERE name = (SELECT min(name COLLATE "binary") FROM device_registry))
+"""
+
+SERVE_DEVICE_HALFHOURLY_BY_NAME_SQL = """
+WITH m AS (""" + SERIES_BY_DEVICE_NAME_SQL + """),
+n AS (SELECT device_id AS id, ts, val::DOUBLE AS val,
+             lead(ts) OVER (ORDER BY ts, val) AS next_ts,
+             lead(val::DOUBLE) OVER (ORDER BY ts, val) AS next_val FROM m)
+SELECT id, ts, val FROM n
+UNION ALL
+SELECT id, ts + INTERVAL 30 MINUTE, (val + next_val) / 2 FROM n
+WHERE next_ts - ts = INTERVAL 60 MINUTE
+"""
+
+LOAD_NORMALIZED_LAYOUT_SQL = """
+WITH k AS (
+  SELECT id, ts, min(val) AS lo, max(val) AS hi FROM meter_readings
+  WHERE length(id) <= 255 GROUP BY id, ts)
+SELECT """ + UUID_SQL.format(x="id") + """ AS device_id, ts, lo AS val FROM k
+WHERE lo = hi
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH dev AS (
+  SELECT DISTINCT * FROM (
+    SELECT id, name FROM device_registry
+    UNION ALL SELECT DISTINCT """ + UUID_SQL.format(x="id") + """, id FROM meter_readings)),
+mea AS (SELECT """ + UUID_SQL.format(x="id") + """ AS device_id, ts, val FROM meter_readings)
+SELECT 'device_pk' AS rule, id AS device_id, NULL::TIMESTAMP AS ts, count(*) AS n
+FROM dev GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'name_length', id, NULL, 1 FROM dev WHERE length(name) > 255
+UNION ALL SELECT 'name_null', id, NULL, 1 FROM dev WHERE name IS NULL
+UNION ALL SELECT 'measurement_pk', device_id, ts, count(*) FROM mea
+  GROUP BY device_id, ts HAVING count(*) > 1
+UNION ALL SELECT 'measurement_fk', device_id, NULL, count(*) FROM mea
+  WHERE device_id NOT IN (SELECT id FROM dev) GROUP BY device_id
+UNION ALL SELECT 'measurement_null', device_id, ts, count(*) FROM mea
+  WHERE ts IS NULL OR val IS NULL GROUP BY device_id, ts
+"""
+
+IMPORT_FROM_EXTERNAL_DB_SQL = "SELECT id, name FROM device_registry"

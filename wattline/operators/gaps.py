@@ -238,3 +238,26 @@ SELECT floor((epoch_us(next_ts) - epoch_us(ts)) / 1800000000)::BIGINT AS half_ho
        count(*) AS n_gaps, count(DISTINCT id) AS n_meters
 FROM gaps GROUP BY 1
 """
+
+STREAM_GAPS_SQL = GAPS_SQL_CTE + "SELECT id, ts, next_ts, val, next_val FROM gaps"
+
+CHECK_NO_DUPLICATES_SQL = GAPS_SQL_CTE + """, u AS (
+  SELECT id, ts FROM meter_readings UNION ALL SELECT id, ts FROM fills),
+k AS (SELECT id, ts, count(*) AS k FROM u GROUP BY id, ts HAVING count(*) > 1)
+SELECT id, ts FROM k, LATERAL (SELECT unnest(range(k - 1)))
+"""
+
+BUILD_GAP_FILLED_SERIES_SQL = GAPS_SQL_CTE + """
+SELECT id, ts, val::DOUBLE AS val, TIMESTAMP '2014-03-30 02:00:00' AS loaded_at,
+       false AS is_synthetic FROM meter_readings
+UNION ALL
+SELECT id, ts, val, TIMESTAMP '2014-03-30 02:00:00', true FROM fills
+"""
+
+RESUME_MODEL_BUILD_SQL = GAPS_SQL_CTE + """, run AS (
+  SELECT id, ts, val::DOUBLE AS val, false AS is_synthetic FROM meter_readings
+  UNION ALL SELECT id, ts, val, true FROM fills)
+SELECT id, ts, val, TIMESTAMP '2014-03-30 02:00:00' AS loaded_at, is_synthetic FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, ts ORDER BY is_synthetic ASC, val DESC) AS rn
+  FROM run) WHERE rn = 1
+"""

@@ -227,3 +227,14 @@ SELECT id, first_ts, last_ts, n_rows, n_slots,
        n_slots / ((epoch(b) - epoch(a)) // 1800 + 1) AS completeness
 FROM m
 """
+
+STREAM_DAILY_ENERGY_SQL = """
+SELECT id, ts::DATE AS day, count(val) AS energy_count, sum(val::DOUBLE) AS energy_sum,
+       min(val)::DOUBLE AS energy_min, max(val)::DOUBLE AS energy_max,
+       sum(val::DOUBLE) / count(val) AS energy_mean
+FROM meter_readings GROUP BY 1, 2
+"""
+
+READ_STORE_YEARS_SQL = "SELECT id, ts, val FROM meter_readings WHERE year(ts) IN (2012, 2013)"
+
+LOAD_STORE_READINGS_SQL = "SELECT id, ts, val FROM meter_readings"

@@ -211,3 +211,62 @@ FROM c JOIN f ON c.id = f.id AND c.ts = f.ts WHERE NOT c.is_synthetic
 """
 
 METER_SERIES_SQL = "SELECT id, ts, val FROM meter_readings WHERE id = 'MAC000000'"
+
+CHECK_SERIES_GAPLESS_SQL = COMPACTED_SQL_CTE + """
+SELECT id, ts, next_ts, (epoch_us(next_ts) - epoch_us(ts)) // 1000000 AS diff
+FROM n WHERE next_ts - ts > INTERVAL 60 MINUTE
+"""
+
+SERVE_METER_HALFHOURLY_SQL = COMPACTED_SQL_CTE + """
+SELECT * FROM (SELECT id, ts, val FROM c UNION ALL SELECT * FROM mid)
+WHERE id = (SELECT min(id COLLATE "binary") FROM series_store) ORDER BY ts
+"""
+
+WITH_NEXT_SQL = """
+SELECT id, ts, val::DOUBLE AS val,
+       lead(ts) OVER (PARTITION BY id ORDER BY ts, val) AS next_ts,
+       (lead(val) OVER (PARTITION BY id ORDER BY ts, val))::DOUBLE AS next_val
+FROM meter_readings
+"""
+
+APPEND_TIMESERIES_RUN_SQL = """
+SELECT id, ts, val::DOUBLE AS val, loaded_at, is_synthetic FROM series_store
+UNION ALL
+SELECT id, ts, val::DOUBLE, TIMESTAMP '2014-03-30 02:00:00', false FROM meter_readings
+"""
+
+QUALITY_SUITE_SQL = """
+WITH
+a AS (SELECT count(*) AS v FROM meter_readings
+      WHERE id IS NULL OR ts IS NULL OR val IS NULL),
+b AS (SELECT coalesce(sum(k - 1), 0)::BIGINT AS v FROM (
+        SELECT count(*) AS k FROM meter_readings GROUP BY id, ts)),
+c0 AS (SELECT count(*) AS v FROM (SELECT DISTINCT id FROM meter_readings)
+       WHERE length(id) > 255),
+d AS (SELECT coalesce(sum(k - 1), 0)::BIGINT AS v FROM (
+        SELECT count(*) AS k FROM series_store GROUP BY id, ts)),
+cs AS (
+  SELECT id, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, ts
+                                 ORDER BY loaded_at DESC, is_synthetic ASC, val DESC) AS rn
+    FROM series_store) WHERE rn = 1),
+e AS (SELECT count(*) AS v FROM (
+        SELECT ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS nx FROM cs)
+      WHERE nx - ts > INTERVAL 60 MINUTE),
+m AS (
+  SELECT month(ts) AS mo, day(ts) AS dd, hour(ts) AS h, sum(val)::DOUBLE / count(val) AS val
+  FROM meter_readings GROUP BY 1, 2, 3),
+y AS (SELECT DISTINCT year(ts) AS y FROM meter_readings),
+p AS (
+  SELECT make_timestamp(y, mo, dd, h, 0, 0) AS ts FROM m, y
+  WHERE dd <= CASE WHEN mo = 2 AND NOT ((y % 4 = 0 AND y % 100 <> 0) OR y % 400 = 0)
+                   THEN 28 ELSE 31 END),
+f AS (SELECT count(*) AS v FROM (SELECT ts, lead(ts) OVER (ORDER BY ts) AS nx FROM p)
+      WHERE nx - ts > INTERVAL 60 MINUTE)
+SELECT 'readings_not_null' AS rule, v AS violations FROM a
+UNION ALL SELECT 'readings_duplicate_keys', v FROM b
+UNION ALL SELECT 'readings_long_ids', v FROM c0
+UNION ALL SELECT 'series_duplicate_keys', v FROM d
+UNION ALL SELECT 'series_gapless', v FROM e
+UNION ALL SELECT 'profile_gapless', v FROM f
+"""

@@ -49,6 +49,11 @@ def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "halfhourly_text").select(*halfhourly.LINE_COLUMNS)
 
 
+def smallest(df: DataFrame, column: str):
+    """The smallest value of a column (one aggregated row), or None for an empty table."""
+    return df.agg(F.min(column)).first()[0]
+
+
 def new_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, new_run_folder(spark, job))
 
@@ -177,14 +182,18 @@ def load_normalized_layout(spark, tables_dir):
     return loading.load_normalized_layout(readings(spark, tables_dir), store)
 
 
-def series_by_device_name(spark, tables_dir, name: str = "MAC000002"):
-    return devices.readings_of_device_name(
-        readings(spark, tables_dir), table(spark, tables_dir, "device_registry"), name)
+def series_by_device_name(spark, tables_dir, name: str | None = None):
+    """One device's measurements; by default the registry's first name."""
+    reg = table(spark, tables_dir, "device_registry")
+    name = smallest(reg, "name") if name is None else name
+    return devices.readings_of_device_name(readings(spark, tables_dir), reg, name)
 
 
-def serve_device_halfhourly_by_name(spark, tables_dir, name: str = "MAC000002"):
-    m = devices.readings_of_device_name(
-        readings(spark, tables_dir), table(spark, tables_dir, "device_registry"), name)
+def serve_device_halfhourly_by_name(spark, tables_dir, name: str | None = None):
+    """A device's 30-minute series; by default the registry's first name."""
+    reg = table(spark, tables_dir, "device_registry")
+    name = smallest(reg, "name") if name is None else name
+    m = devices.readings_of_device_name(readings(spark, tables_dir), reg, name)
     from wattline.operators.neighbours import with_next
     nb = with_next(m.withColumnRenamed("device_id", "id"))
     return series.halfhourly_of(nb).orderBy("ts", "val")
@@ -302,8 +311,11 @@ def linear_midpoints(spark, tables_dir):
     return series.linear_midpoints(stored_series(spark, tables_dir))
 
 
-def serve_meter_halfhourly(spark, tables_dir, meter_id: str = DEFAULT_METER):
-    return series.serve_meter(stored_series(spark, tables_dir), meter_id)
+def serve_meter_halfhourly(spark, tables_dir, meter_id: str | None = None):
+    """One meter's 30-minute series; by default the series table's first meter."""
+    s = stored_series(spark, tables_dir)
+    meter_id = smallest(s, "id") if meter_id is None else meter_id
+    return series.serve_meter(s, meter_id)
 
 
 def serve_fleet_halfhourly(spark, tables_dir):
