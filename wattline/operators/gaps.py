@@ -37,15 +37,17 @@ def number_gaps(gaps: DataFrame) -> DataFrame:
 
     The rank inside a meter is a window by meter; a meter holds at most one gap per
     half hour of its span, so no task grows with the fleet. The meter's offset is a
-    running sum over one row per meter.
+    running sum over one row per meter. ``gaps`` is read twice, so it should be a stored
+    or checkpointed frame.
     """
-    per_meter = gaps.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    by_meter = gaps.repartition("id")
+    per_meter = by_meter.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_meter.select(
         "id",
         F.coalesce(F.sum("_n").over(
             Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).cast("long").alias("_offset"))
-    ranked = gaps.withColumn(
+    ranked = by_meter.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("id").orderBy("ts")) - 1)
     return (ranked.join(offsets, "id")
             .select("id", (F.col("_offset") + F.col("_rank")).alias("gap_id"),
@@ -53,8 +55,14 @@ def number_gaps(gaps: DataFrame) -> DataFrame:
 
 
 def find_gaps(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
-    """Every gap with both bounding readings and a table-wide ``gap_id``."""
-    return number_gaps(gap_pairs(readings, step_minutes)).select(*GAP_COLUMNS)
+    """Every gap with both bounding readings and a table-wide ``gap_id``.
+
+    Numbering reads the gaps twice (per-meter counts, then ranks), so the unnumbered
+    gaps are checkpointed to the session's checkpoint folder first: the window over all
+    readings runs once, and the lineage is cut there.
+    """
+    pairs = gap_pairs(readings, step_minutes).checkpoint(eager=True)
+    return number_gaps(pairs).select(*GAP_COLUMNS)
 
 
 def split_gaps_by_day(gaps: DataFrame) -> DataFrame:
