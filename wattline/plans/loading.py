@@ -89,8 +89,10 @@ def split_for_normalized_load(readings: DataFrame) -> tuple[DataFrame, DataFrame
     accepted value and the conflicts.
     """
     too_long = F.length("id") > MAX_NAME_LENGTH
+    # The per-key aggregate feeds both outputs, so it is checkpointed once.
     keys = (readings.where(~too_long).groupBy("id", "ts")
-            .agg(F.min("val").alias("_lo"), F.max("val").alias("_hi")))
+            .agg(F.min("val").alias("_lo"), F.max("val").alias("_hi"))
+            .checkpoint(eager=True))
     conflict = ~F.equal_null(F.col("_lo"), F.col("_hi"))
     accepted = keys.where(~conflict).select("id", "ts", F.col("_lo").alias("val"))
     conflicts = keys.where(conflict).select("id", "ts")
@@ -109,11 +111,12 @@ def load_normalized_layout(readings: DataFrame, store: TableStore) -> DataFrame:
     Rejected rows go to the quarantine table with the violated rule. Returns the
     measurement table after the load.
     """
-    accepted, quarantined = split_for_normalized_load(readings.select("id", "ts", "val"))
+    batch = readings.select("id", "ts", "val")
+    accepted, quarantined = split_for_normalized_load(batch)
 
     existing = store.read("core", "devices")
-    fresh_devices = derive_devices(accepted.select("id")).join(
-        existing.select("id"), "id", "left_anti")
+    meters = batch.where(F.length("id") <= MAX_NAME_LENGTH).select("id")
+    fresh_devices = derive_devices(meters).join(existing.select("id"), "id", "left_anti")
     store.append("core", "devices", fresh_devices, sort_within=["id"])
 
     stored = store.read("core", "measurements").select("device_id", "ts")
