@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattline.functions import at_time, day_start, floor_hour, hours, minutes, \
     seconds_between
 from wattline.operators.neighbours import with_next
+from wattline.sources.store import checkpointed
 
 GAP_COLUMNS = ("id", "gap_id", "ts", "next_ts", "val", "next_val")
 
@@ -61,7 +62,7 @@ def find_gaps(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
     gaps are checkpointed to the session's checkpoint folder first: the window over all
     readings runs once, and the lineage is cut there.
     """
-    pairs = gap_pairs(readings, step_minutes).checkpoint(eager=True)
+    pairs = checkpointed(gap_pairs(readings, step_minutes))
     return number_gaps(pairs).select(*GAP_COLUMNS)
 
 

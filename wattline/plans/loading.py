@@ -11,7 +11,7 @@ from wattline.operators.devices import derive_devices, to_measurements
 from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files, \
     validate_lines
 from wattline.sources.store import READINGS_SCHEMA, TableStore, check_schema, \
-    truncate_tables
+    checkpointed, truncate_tables
 
 ROW_GROUP_ROWS = 1_000_000
 MAX_NAME_LENGTH = 255
@@ -90,9 +90,8 @@ def split_for_normalized_load(readings: DataFrame) -> tuple[DataFrame, DataFrame
     """
     too_long = F.length("id") > MAX_NAME_LENGTH
     # The per-key aggregate feeds both outputs, so it is checkpointed once.
-    keys = (readings.where(~too_long).groupBy("id", "ts")
-            .agg(F.min("val").alias("_lo"), F.max("val").alias("_hi"))
-            .checkpoint(eager=True))
+    keys = checkpointed(readings.where(~too_long).groupBy("id", "ts")
+                        .agg(F.min("val").alias("_lo"), F.max("val").alias("_hi")))
     conflict = ~F.equal_null(F.col("_lo"), F.col("_hi"))
     accepted = keys.where(~conflict).select("id", "ts", F.col("_lo").alias("val"))
     conflicts = keys.where(conflict).select("id", "ts")

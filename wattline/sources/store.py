@@ -119,6 +119,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back (lineage cut).
+
+    The folder is the one named by ``spark.checkpoint.dir``; it is handed to the Spark
+    context when the context has none yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/wattline/{job}-{uuid.uuid4().hex[:12]}"
