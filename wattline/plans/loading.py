@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators.devices import derive_devices, to_measurements
+from wattline.plans.concurrent import run_together
 from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files, \
     validate_lines
 from wattline.sources.store import READINGS_SCHEMA, TableStore, check_schema, \
@@ -21,10 +22,11 @@ def write_yearly_parquet(readings: DataFrame, path: str,
                          row_group_rows: int = ROW_GROUP_ROWS) -> None:
     """zstd Parquet partitioned by ``year``; rewriting a year replaces only that year.
 
-    Rows are sorted by ``(id, ts)`` inside each file so that row-group statistics prune
-    meter lookups.
+    Range partitioning on ``(year, id, ts)`` spreads a year over many tasks (a hot meter
+    too) and gives each file a narrow id range, so row-group statistics prune meter
+    lookups.
     """
-    (readings.repartition("year").sortWithinPartitions("year", "id", "ts")
+    (readings.repartitionByRange("year", "id", "ts").sortWithinPartitions("year", "id", "ts")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd")
@@ -50,11 +52,12 @@ def ingest_halfhourly(lines: DataFrame, out_path: str,
     written readings.
     """
     readings = clean_readings(lines, years)
-    write_yearly_parquet(readings, f"{out_path}/readings")
-    rejected_files(lines).write.mode("overwrite").option("compression", "zstd") \
-        .parquet(f"{out_path}/rejected_files")
-    validate_lines(lines, years).write.mode("overwrite").option("compression", "zstd") \
-        .parquet(f"{out_path}/quarantine")
+    run_together(
+        lambda: write_yearly_parquet(readings, f"{out_path}/readings"),
+        lambda: rejected_files(lines).write.mode("overwrite").option("compression", "zstd")
+        .parquet(f"{out_path}/rejected_files"),
+        lambda: validate_lines(lines, years).write.mode("overwrite")
+        .option("compression", "zstd").parquet(f"{out_path}/quarantine"))
     out = lines.sparkSession.read.parquet(f"{out_path}/readings")
     return out.select("id", "ts", "val", F.col("year").cast("int").alias("year"))
 
@@ -111,18 +114,22 @@ def load_normalized_layout(readings: DataFrame, store: TableStore) -> DataFrame:
     measurement table after the load.
     """
     batch = readings.select("id", "ts", "val")
-    accepted, quarantined = split_for_normalized_load(batch)
-
     existing = store.read("core", "devices")
     meters = batch.where(F.length("id") <= MAX_NAME_LENGTH).select("id")
     fresh_devices = derive_devices(meters).join(existing.select("id"), "id", "left_anti")
-    store.append("core", "devices", fresh_devices, sort_within=["id"])
+
+    # Devices go in while the batch's keys are checked; facts follow their devices.
+    _, (accepted, quarantined) = run_together(
+        lambda: store.append("core", "devices", fresh_devices, sort_within=["id"]),
+        lambda: split_for_normalized_load(batch))
 
     stored = store.read("core", "measurements").select("device_id", "ts")
     fresh = to_measurements(accepted).join(stored, ["device_id", "ts"], "left_anti")
-    store.append("core", "measurements", fresh.repartitionByRange("device_id", "ts"),
-                 sort_within=["device_id", "ts"])
-    store.append("core", "quarantine", quarantined)
+    run_together(
+        lambda: store.append("core", "measurements",
+                             fresh.repartitionByRange("device_id", "ts"),
+                             sort_within=["device_id", "ts"]),
+        lambda: store.append("core", "quarantine", quarantined))
     return store.read("core", "measurements")
 
 

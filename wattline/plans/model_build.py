@@ -8,6 +8,8 @@ Level 1: participants, profile, gaps (all from the readings).
 Level 2: gap day slices and gap bounds (from gaps).
 Level 3: fills (from gaps, profile and participants).
 Level 4: the run's real and synthetic rows, appended to the series table.
+
+The tables of one level do not depend on each other and are written concurrently.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from wattline.operators.gaps import fill_gaps, find_gaps, gap_bounds, split_gaps
 from wattline.operators.profile import participants, standard_load_profile
 from wattline.operators.series import build_timeseries, compact_timeseries, \
     run_time_literal
+from wattline.plans.concurrent import run_together
 from wattline.sources.store import TableStore
 
 
@@ -35,19 +38,24 @@ def build_gap_filled_series(readings: DataFrame, store: TableStore,
     t = run_time_literal(run_time)
     readings = readings.select("id", "ts", "val")
 
-    store.replace("main", "participants", participants(readings), sort_within=["id"])
-    store.replace("profile", "standard_load_profile", standard_load_profile(readings),
-                  sort_within=["ts"])
-    store.replace("gaps", "gaps", find_gaps(readings), sort_within=["id", "gap_id"])
+    run_together(
+        lambda: store.replace("main", "participants", participants(readings),
+                              sort_within=["id"]),
+        lambda: store.replace("profile", "standard_load_profile",
+                              standard_load_profile(readings), sort_within=["ts"]),
+        lambda: store.replace("gaps", "gaps", find_gaps(readings),
+                              sort_within=["id", "gap_id"]))
     parts = store.read("main", "participants")
     profile = store.read("profile", "standard_load_profile")
     gaps = store.read("gaps", "gaps")
 
-    store.replace("gaps", "gap_days", split_gaps_by_day(gaps),
-                  sort_within=["id", "gap_id", "dt"])
-    store.replace("gaps", "gap_bounds", gap_bounds(gaps), sort_within=["id", "gap_id", "ts"])
-    store.replace("gaps", "fills", fill_gaps(gaps, profile, parts),
-                  sort_within=["id", "gap_id", "ts"])
+    run_together(
+        lambda: store.replace("gaps", "gap_days", split_gaps_by_day(gaps),
+                              sort_within=["id", "gap_id", "dt"]),
+        lambda: store.replace("gaps", "gap_bounds", gap_bounds(gaps),
+                              sort_within=["id", "gap_id", "ts"]),
+        lambda: store.replace("gaps", "fills", fill_gaps(gaps, profile, parts),
+                              sort_within=["id", "gap_id", "ts"]))
     fills = store.read("gaps", "fills")
 
     run_rows = build_timeseries(readings, fills, t)
