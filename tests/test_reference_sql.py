@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_frames_match, duck
 from wattline.operators import checks, devices, gaps, profile, reports, series
-from wattline.plans import jobs
+from wattline.plans import jobs, pipeline
 from wattline.sources import halfhourly
 
 CASES = {
@@ -69,6 +69,7 @@ CASES = {
     "off_grid_readings": (jobs.off_grid_readings, checks.OFF_GRID_READINGS_SQL),
     "readings_key_conflicts": (jobs.readings_key_conflicts, checks.READINGS_KEY_CONFLICTS_SQL),
     "check_profile_gapless": (jobs.check_profile_gapless, checks.CHECK_PROFILE_GAPLESS_SQL),
+    "run_pipeline": (jobs.run_pipeline, pipeline.RUN_PIPELINE_SQL),
 }
 
 

@@ -123,6 +123,23 @@ def profile_hours_in_gaps(gaps: DataFrame, profile: DataFrame) -> DataFrame:
             .select("id", "gap_id", F.col("hour").alias("ts"), "profile_val"))
 
 
+def scale_to_meter(candidates: DataFrame, participants: DataFrame) -> DataFrame:
+    """Adds each meter's ``scaling_factor`` by an inner join; meters with a null factor
+    drop out."""
+    factors = participants.where(F.col("scaling_factor").isNotNull()) \
+        .select("id", "scaling_factor")
+    return candidates.join(factors, "id")
+
+
+def exclude_bounds(candidates: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Candidate rows whose ``(id, ts)`` is not a real reading bounding a gap.
+
+    ``fill_gaps`` needs no such join: its hours are strictly inside their gap, and a
+    gap has no reading inside it, so this only guards fills built by other means.
+    """
+    return candidates.join(bounds.select("id", "ts"), ["id", "ts"], "left_anti")
+
+
 def fill_gaps(gaps: DataFrame, profile: DataFrame, participants: DataFrame) -> DataFrame:
     """Synthetic rows ``id, gap_id, ts, val`` for the whole hours strictly inside each gap.
 
@@ -130,9 +147,7 @@ def fill_gaps(gaps: DataFrame, profile: DataFrame, participants: DataFrame) -> D
     with a null factor get no rows. The factor is joined to the gaps, which are far fewer
     than the hours they expand to.
     """
-    factors = participants.where(F.col("scaling_factor").isNotNull()) \
-        .select("id", "scaling_factor")
-    scaled = gaps.select("id", "gap_id", "ts", "next_ts").join(factors, "id")
+    scaled = scale_to_meter(gaps.select("id", "gap_id", "ts", "next_ts"), participants)
     hrs = gap_hours(scaled)
     prof = F.broadcast(profile.select(F.col("ts").alias("hour"),
                                       F.col("val").alias("profile_val")))

@@ -17,22 +17,30 @@ def global_mean(readings: DataFrame) -> DataFrame:
     return readings.agg(exact_mean("val").alias("global_mean"))
 
 
+def relative_to_global_mean(meter_means: DataFrame, global_means: DataFrame,
+                            mean_col: str = "meter_mean") -> DataFrame:
+    """Adds ``scaling_factor`` = ``mean_col`` / the one-row global mean; null when that is 0.
+
+    The single global row is broadcast, so the meters are never shuffled for it.
+    """
+    return (meter_means.crossJoin(F.broadcast(global_means.select("global_mean")))
+            .withColumn("scaling_factor",
+                        F.when(F.col("global_mean") != 0,
+                               F.col(mean_col) / F.col("global_mean")))
+            .drop("global_mean"))
+
+
 def participants(readings: DataFrame) -> DataFrame:
     """Per meter: ``p_max`` (largest value) and ``scaling_factor`` = meter mean / global mean.
 
-    The factor is null when the global mean is 0. The one-row global mean is joined to
-    every meter by a broadcast nested-loop join of a single row.
+    The factor is null when the global mean is 0.
     """
     per_meter = readings.groupBy("id").agg(
         F.max("val").cast("double").alias("p_max"),
-        exact_mean("val").alias("_meter_mean"),
+        exact_mean("val").alias("meter_mean"),
     )
-    gm = F.broadcast(global_mean(readings))
-    return (per_meter.crossJoin(gm)
-            .select("id", "p_max",
-                    F.when(F.col("global_mean") != 0,
-                           F.col("_meter_mean") / F.col("global_mean"))
-                    .alias("scaling_factor")))
+    return relative_to_global_mean(per_meter, global_mean(readings)) \
+        .select("id", "p_max", "scaling_factor")
 
 
 def observed_years(readings: DataFrame) -> DataFrame:
@@ -58,10 +66,17 @@ def standard_load_profile(readings: DataFrame) -> DataFrame:
     number of years, both bounded by the calendar, so the years side is broadcast.
     29 February is skipped in non-leap years; hours nobody observed are absent.
     """
-    means = calendar_hour_means(readings)
-    years = F.broadcast(observed_years(readings))
+    return project_onto_years(calendar_hour_means(readings), observed_years(readings))
+
+
+def project_onto_years(calendar_means: DataFrame, years: DataFrame) -> DataFrame:
+    """Repeats each (month, day, hour) mean in every year: ``dt, ts, val``.
+
+    A cross join with the broadcast list of years; dates a year does not have
+    (29 February of a non-leap year) are dropped.
+    """
     ts = F.expr("try_make_timestamp_ntz(year, month, day, hour, 0, 0)")
-    return (means.crossJoin(years)
+    return (calendar_means.crossJoin(F.broadcast(years.select("year")))
             .select(ts.alias("ts"), "val")
             .where(F.col("ts").isNotNull())
             .select(F.to_date("ts").alias("dt"), "ts", "val"))

@@ -67,6 +67,8 @@ def compact_timeseries(series: DataFrame) -> DataFrame:
 
 
 def compacted_neighbours(series: DataFrame) -> DataFrame:
+    """The compacted series with each row's next time and value (``next_ts``,
+    ``next_val``); one shuffle of the table serves both steps."""
     return with_next(_compacted(series).select("id", "ts", "val", DAY), keep_day=False)
 
 
@@ -155,6 +157,11 @@ def superseded_fills(series: DataFrame) -> DataFrame:
                     F.col("_w.loaded_at").alias("real_loaded_at")))
 
 
+def ordered_series(series: DataFrame) -> DataFrame:
+    """Rows in ascending ``(id, ts)`` order; meant as a plan's last step."""
+    return series.orderBy("id", "ts")
+
+
 def meter_series(readings: DataFrame, meter_id: str) -> DataFrame:
     """All rows of one meter, matched exactly."""
     return readings.where(F.col("id") == F.lit(meter_id)).select("id", "ts", "val")

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import checks, devices, gaps, profile, reports, series
-from wattline.plans import loading, model_build
-from wattline.sources import halfhourly, jdbc
+from wattline.plans import loading, model_build, pipeline
+from wattline.sources import footers, halfhourly, jdbc
 from wattline.sources.store import TableStore, create_tables, new_run_folder, \
     truncate_tables
 
@@ -380,3 +380,21 @@ def load_summary_by_year(spark, tables_dir):
 
 def latency_density(spark, tables_dir, grid: Sequence[float] = DEFAULT_GRID):
     return reports.grouped_kde(table(spark, tables_dir, "latency_samples"), grid)
+
+
+# -- whole runs and the store's own storage ----------------------------------------------
+def run_pipeline(spark, tables_dir, run_time=DEFAULT_RUN_TIME):
+    """Ingest of the raw lines, reload of both layouts and the model build."""
+    root = new_run_folder(spark, "run_pipeline")
+    return pipeline.run_pipeline(text_lines(spark, tables_dir), TableStore(spark, f"{root}/store"),
+                                 f"{root}/parquet", run_time=run_time)
+
+
+def store_storage_report(spark, tables_dir, run_time=DEFAULT_RUN_TIME):
+    """Builds the store from the readings, then reports its tables' storage from the
+    Parquet footers: rows, latest change, disk size and compression, largest first."""
+    store = new_store(spark, "store_storage_report")
+    r = readings(spark, tables_dir)
+    loading.load_store_readings(r, store)
+    model_build.build_gap_filled_series(r, store, run_time)
+    return reports.storage_report(footers.store_parts(spark, store), name_patterns=("",))

@@ -62,9 +62,14 @@ def ingest_halfhourly(lines: DataFrame, out_path: str,
     return out.select("id", "ts", "val", F.col("year").cast("int").alias("year"))
 
 
+def write_daily_parquet(daily: DataFrame, path: str) -> None:
+    """One unpartitioned zstd Parquet data set, replacing an earlier one."""
+    daily.write.mode("overwrite").option("compression", "zstd").parquet(path)
+
+
 def ingest_daily(daily: DataFrame, out_path: str) -> DataFrame:
-    """The daily feed as one unpartitioned zstd Parquet data set, replacing an earlier one."""
-    daily.write.mode("overwrite").option("compression", "zstd").parquet(out_path)
+    """The daily feed written unchanged as Parquet; returns what was written."""
+    write_daily_parquet(daily, out_path)
     return daily.sparkSession.read.parquet(out_path)
 
 

@@ -52,6 +52,18 @@ def read_halfhourly_lines(spark: SparkSession, paths: str | Sequence[str]) -> Da
         F.col("`energy(kWh/hh)`").alias("energy"))
 
 
+def rename_readings(raw: DataFrame) -> DataFrame:
+    """The source's column names ``LCLid, tstp, energy(kWh/hh)`` as ``id, ts, val``."""
+    return raw.select(F.col("LCLid").alias("id"), F.col("tstp").alias("ts"),
+                      F.col("`energy(kWh/hh)`").alias("val"))
+
+
+def read_halfhourly_csv(spark: SparkSession, paths: str | Sequence[str],
+                        years: Sequence[int] = STUDY_YEARS) -> DataFrame:
+    """Clean typed readings ``id, ts, val, year`` of half-hourly CSV files."""
+    return clean_readings(read_halfhourly_lines(spark, paths), years)
+
+
 def read_daily_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The daily statistics feed, typed, with no rename, filter or null token."""
     df = (spark.read.schema(DAILY_SCHEMA).option("header", True)
@@ -193,3 +205,22 @@ FROM c FULL OUTER JOIN d ON c.lclid = d.lclid AND c.day = d.day
 """
 
 INGEST_DAILY_SQL = "SELECT * FROM daily_energy"
+
+
+LOAD_LOG_SCHEMA = T.StructType([
+    T.StructField("function", T.StringType()),
+    T.StructField("exec_time", T.DoubleType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("row_group", T.IntegerType()),
+])
+
+
+def read_load_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The loader's timing log (``function,exec_time[,n_rows,year,row_group]``).
+
+    Steps that are not per chunk write short lines; the permissive reader gives their
+    missing fields as nulls.
+    """
+    return (spark.read.schema(LOAD_LOG_SCHEMA).option("header", True)
+            .option("mode", "PERMISSIVE").csv(paths))

@@ -207,6 +207,10 @@ class TableStore:
     def schema_of(self, database: str, table: str) -> T.StructType:
         return self.extra_tables.get((database, table)) or TABLES[(database, table)]
 
+    def known_tables(self) -> list[tuple[str, str]]:
+        """The standard tables plus registered ones."""
+        return list(TABLES) + [t for t in self.extra_tables if t not in TABLES]
+
     def register(self, database: str, table: str, schema: T.StructType) -> None:
         """Adds a table beyond the store's standard ones."""
         self.extra_tables[(database, table)] = schema
