@@ -27,12 +27,12 @@ def test_gap_stream_retracts_closed_gaps(spark, scratch):
     first, late = readings(spark, READINGS), readings(spark, LATE)
     land(first, landing, "f1")
     sj.run_available(sj.gap_detection_stream(spark, f"{landing}/*", store, cp))
-    assert rows_of(store.read(*sj.GAPS_TABLE)) == rows_of(gaps.gap_pairs(first))
+    assert rows_of(sj.read_gaps(spark, store)) == rows_of(gaps.gap_pairs(first))
     land(late, landing, "f2")
     sj.run_available(sj.gap_detection_stream(spark, f"{landing}/*", store, cp))
     # Restarting with nothing new changes nothing.
     sj.run_available(sj.gap_detection_stream(spark, f"{landing}/*", store, cp))
-    assert rows_of(store.read(*sj.GAPS_TABLE)) == \
+    assert rows_of(sj.read_gaps(spark, store)) == \
         rows_of(gaps.gap_pairs(first.unionByName(late)))
 
 
@@ -45,7 +45,7 @@ def test_daily_stream_updates_late_days(spark, scratch):
     land(late, landing, "f2")
     sj.run_available(sj.daily_energy_stream(spark, f"{landing}/*", store, cp))
     sj.run_available(sj.daily_energy_stream(spark, f"{landing}/*", store, cp))
-    got = store.read(*sj.DAILY_TABLE)
+    got = sj.read_daily(spark, store)
     want = daily_totals(first.unionByName(late)).select(*got.columns)
     assert rows_of(got) == rows_of(want)
 
@@ -60,7 +60,7 @@ def test_upsert_stream_equals_compaction(spark, scratch):
     land(run1.withColumn("val", run1.val.cast("float")), landing, "f2")
     sj.run_available(sj.upsert_series_stream(spark, f"{landing}/*", store, cp))
     sj.run_available(sj.upsert_series_stream(spark, f"{landing}/*", store, cp))
-    assert rows_of(store.read(*sj.SERIES_TABLE)) == \
+    assert rows_of(sj.read_series(spark, store)) == \
         rows_of(series.compact_timeseries(run1.unionByName(run2)))
 
 

@@ -6,8 +6,9 @@ a file. Output is written from ``foreachBatch`` under the batch id, so a batch r
 after a failure rewrites its own output instead of adding to it:
 
 - ingest writes ``{out}/readings/year=Y/batch=B`` (dynamic partition overwrite);
-- table-maintaining jobs commit version ``B + 1`` of a store table, and a version that
-  is already committed is left as it is.
+- table-maintaining jobs keep a log partitioned by batch id where they need one, and
+  rewrite only the partitions of the maintained table that a batch touches; each merge
+  is idempotent, so a replay leaves the same table.
 
 The runner ``run_available`` processes whatever has arrived and stops
 (``availableNow``); a long-lived deployment uses a processing-time trigger instead.
@@ -15,6 +16,7 @@ The runner ``run_available`` processes whatever has arrived and stops
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +55,6 @@ DAILY_TOTALS_SCHEMA = T.StructType([
     T.StructField("energy_mean", T.DoubleType()),
 ])
 
-READINGS_LOG_SCHEMA = T.StructType([*READINGS_SCHEMA.fields,
-                                    T.StructField("batch", T.LongType())])
-
-SERIES_TABLE = ("main", "timeseries")
-GAPS_TABLE = ("stream", "gaps")
-DAILY_TABLE = ("stream", "daily_energy")
 
 
 def _source(spark: SparkSession, landing: str, schema: T.StructType,
@@ -110,31 +106,92 @@ def ingested_readings(spark: SparkSession, out: str) -> DataFrame:
 
 
 # -- table-maintaining streams ---------------------------------------------------------
-def _commit(store: TableStore, table: tuple[str, str], batch_id: int, make) -> None:
-    """Commits version ``batch_id + 1`` of ``table`` unless a replay finds it committed."""
-    version = batch_id + 1
-    if store.has_version(*table, version):
-        return
-    store.replace(*table, make(store.read(*table)), version=version)
+# Maintained tables are Parquet data sets partitioned by a coarse key (the month of the
+# time, or a hash bucket of the meter). A batch rewrites only the partitions it touches:
+# the merged rows of those partitions are first written to a staging folder (so the job
+# never overwrites what it reads), then swapped in by dynamic partition overwrite. Every
+# merge is idempotent, so a batch replayed after a failure gives the same partitions.
+
+MONTH = "_month"
+BUCKET = "_bucket"
+BUCKETS = 64
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
+                      part_col: str, part_type: T.DataType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(part_col, part_type)])
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def _swap_partitions(spark: SparkSession, merged: DataFrame, path: str, part_col: str,
+                     staging_root: str) -> None:
+    """Replaces the partitions of ``path`` present in ``merged`` with its rows.
+
+    The staging folder is new for each call and removed by it once the swap is done.
+    """
+    staging = f"{staging_root}-{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").option("compression", "zstd").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(part_col).parquet(path))
+    jvm = spark.sparkContext._jvm
+    sp = jvm.org.apache.hadoop.fs.Path(staging)
+    sp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(sp, True)
+
+
+def _touched(batch: DataFrame, part_col: str) -> list:
+    """The partition values a batch touches (at most one per month or bucket)."""
+    return [r[0] for r in batch.select(part_col).distinct().collect()]
+
+
+def _month_of(col: str) -> F.Column:
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
+def _bucket_of(col: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def series_table_path(store: TableStore) -> str:
+    return f"{store.root}/stream/timeseries"
+
+
+def read_series(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The compacted series table a stream maintains."""
+    return _read_partitioned(spark, series_table_path(store), SERIES_SCHEMA, MONTH,
+                             T.StringType()).drop(MONTH)
 
 
 def upsert_series_stream(spark: SparkSession, landing: str, store: TableStore,
                          checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Keeps the series table compacted as appended rows arrive.
 
-    Each batch is compacted together with the stored rows of the meter-days it touches;
-    the rest of the table is carried over unchanged into the new version.
+    The table is partitioned by month of ``ts``. A batch is compacted together with the
+    stored rows of the months it touches, and only those months are rewritten.
+    Compaction is idempotent, so replaying a batch changes nothing.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SERIES_COLUMNS).withColumn("val", F.col("val").cast("double"))
-        touched = rows.select("id", F.to_date("ts").alias("_d")).distinct()
+    path = series_table_path(store)
 
-        def merged(current: DataFrame) -> DataFrame:
-            cur = current.withColumn("_d", F.to_date("ts"))
-            kept = cur.join(touched, ["id", "_d"], "left_anti").drop("_d")
-            redo = cur.join(touched, ["id", "_d"], "left_semi").drop("_d")
-            return kept.unionByName(compact_timeseries(redo.unionByName(rows)))
-        _commit(store, SERIES_TABLE, batch_id, merged)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.select(*SERIES_COLUMNS)
+                .withColumn("val", F.col("val").cast("double"))
+                .withColumn(MONTH, _month_of("ts")))
+        months = _touched(rows, MONTH)
+        if not months:
+            return
+        current = _read_partitioned(spark, path, SERIES_SCHEMA, MONTH, T.StringType()) \
+            .where(F.col(MONTH).isin(months))
+        merged = compact_timeseries(current.drop(MONTH).unionByName(rows.drop(MONTH))) \
+            .withColumn(MONTH, _month_of("ts"))
+        _swap_partitions(spark, merged, path, MONTH, f"{store.root}/stream/_staging/series")
 
     return (_source(spark, landing, SERIES_SCHEMA_IN, files_per_batch).writeStream
             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -150,71 +207,113 @@ SERIES_SCHEMA_IN = T.StructType([
 ])
 
 
+def gaps_table_path(store: TableStore) -> str:
+    return f"{store.root}/stream/gaps"
+
+
+def read_gaps(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The gap set a stream maintains."""
+    return _read_partitioned(spark, gaps_table_path(store), STREAM_GAPS_SCHEMA, BUCKET,
+                             T.IntegerType()).drop(BUCKET)
+
+
 def gap_detection_stream(spark: SparkSession, landing: str, store: TableStore,
                          checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Maintains the gap set as readings arrive in any order.
 
-    Readings are appended to a log partitioned by batch id. A batch changes gaps only of the meters it
-    holds, so those meters' gaps are recomputed from their stored readings and replace
-    their old gaps; a gap closed or split by a late reading disappears with them.
+    Readings go to a log partitioned by meter bucket and batch id (a replayed batch
+    overwrites its own part). A batch changes the gaps of its meters only: those meters'
+    gaps are recomputed from their logged readings, and the buckets holding them are
+    rewritten with the other meters' gaps unchanged. A gap closed or split by a late
+    reading disappears with the recomputation.
     """
-    store.register(*GAPS_TABLE, STREAM_GAPS_SCHEMA)
-
-    log = f"{store.root}/stream/readings"
+    log = f"{store.root}/stream/readings_log"
+    path = gaps_table_path(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("id", "ts", "val")
+        rows = batch.select("id", "ts", "val").withColumn(BUCKET, _bucket_of("id"))
         (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-         .partitionBy("batch").parquet(log))
+         .partitionBy(BUCKET, "batch").parquet(log))
+        buckets = _touched(rows, BUCKET)
+        if not buckets:
+            return
         meters = rows.select("id").distinct()
-        all_rows = spark.read.schema(READINGS_LOG_SCHEMA).parquet(log) \
-            .where(F.col("batch") <= batch_id).select("id", "ts", "val")
-
-        def regapped(current: DataFrame) -> DataFrame:
-            fresh = gap_pairs(all_rows.join(meters, "id", "left_semi"))
-            return current.join(meters, "id", "left_anti").unionByName(fresh)
-        _commit(store, GAPS_TABLE, batch_id, regapped)
+        logged = (spark.read.schema(READINGS_LOG_SCHEMA_BUCKETED).parquet(log)
+                  .where(F.col(BUCKET).isin(buckets) & (F.col("batch") <= batch_id))
+                  .select("id", "ts", "val"))
+        fresh = gap_pairs(logged.join(meters, "id", "left_semi"))
+        current = _read_partitioned(spark, path, STREAM_GAPS_SCHEMA, BUCKET, T.IntegerType()) \
+            .where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+        merged = (current.join(meters, "id", "left_anti").unionByName(fresh)
+                  .withColumn(BUCKET, _bucket_of("id")))
+        _swap_partitions(spark, merged, path, BUCKET, f"{store.root}/stream/_staging/gaps")
 
     return (_source(spark, landing, READINGS_SCHEMA, files_per_batch).writeStream
             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+READINGS_LOG_SCHEMA_BUCKETED = T.StructType([
+    *READINGS_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType()),
+    T.StructField("batch", T.LongType())])
+
+
+def daily_table_path(store: TableStore) -> str:
+    return f"{store.root}/stream/daily_energy"
+
+
+def read_daily(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The daily totals a stream maintains."""
+    return _read_partitioned(spark, daily_table_path(store), DAILY_TOTALS_SCHEMA, MONTH,
+                             T.StringType()).drop(MONTH)
+
+
+PARTIALS_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("energy_count", T.LongType()),
+    T.StructField("energy_sum", T.DoubleType()),
+    T.StructField("energy_min", T.DoubleType()),
+    T.StructField("energy_max", T.DoubleType()),
+    T.StructField(MONTH, T.StringType()),
+    T.StructField("batch", T.LongType()),
+])
+
+
 def daily_energy_stream(spark: SparkSession, landing: str, store: TableStore,
                         checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Maintains daily totals per meter; late readings update their day's row.
 
-    Each batch is reduced to partial totals per meter-day first, then merged with the
-    stored rows of those meter-days only.
+    Each batch is reduced to partial totals per meter-day, kept in a log partitioned by
+    month and batch id (a replay overwrites its own part). The months a batch touches
+    are then re-totalled from the log and only those months of the table are rewritten.
     """
-    store.register(*DAILY_TABLE, DAILY_TOTALS_SCHEMA)
+    log = f"{store.root}/stream/daily_partials"
+    path = daily_table_path(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         v = F.col("val").cast("double")
         part = (batch.groupBy("id", F.to_date("ts").alias("day"))
                 .agg(F.count(v).alias("energy_count"), F.sum(v).alias("energy_sum"),
-                     F.min(v).alias("energy_min"), F.max(v).alias("energy_max")))
-
-        def merged(current: DataFrame) -> DataFrame:
-            keys = part.select("id", "day")
-            kept = current.join(keys, ["id", "day"], "left_anti")
-            both = current.join(keys, ["id", "day"], "left_semi").drop("energy_mean") \
-                .unionByName(part)
-            redone = (both.groupBy("id", "day")
-                      .agg(F.sum("energy_count").cast("long").alias("energy_count"),
-                           F.sum("energy_sum").alias("energy_sum"),
-                           F.min("energy_min").alias("energy_min"),
-                           F.max("energy_max").alias("energy_max"))
-                      .withColumn("energy_mean", F.col("energy_sum") / F.col("energy_count")))
-            return kept.unionByName(redone)
-        _commit(store, DAILY_TABLE, batch_id, merged)
+                     F.min(v).alias("energy_min"), F.max(v).alias("energy_max"))
+                .withColumn(MONTH, _month_of("day")))
+        (part.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, "batch")
+         .parquet(log))
+        months = _touched(part, MONTH)
+        if not months:
+            return
+        partials = (spark.read.schema(PARTIALS_SCHEMA).parquet(log)
+                    .where(F.col(MONTH).isin(months) & (F.col("batch") <= batch_id)))
+        merged = (partials.groupBy("id", "day", MONTH)
+                  .agg(F.sum("energy_count").cast("long").alias("energy_count"),
+                       F.sum("energy_sum").alias("energy_sum"),
+                       F.min("energy_min").alias("energy_min"),
+                       F.max("energy_max").alias("energy_max"))
+                  .withColumn("energy_mean", F.col("energy_sum") / F.col("energy_count")))
+        _swap_partitions(spark, merged, path, MONTH, f"{store.root}/stream/_staging/daily")
 
     return (_source(spark, landing, READINGS_SCHEMA, files_per_batch).writeStream
             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
-
-
-__all__ = ["ingest_stream", "ingested_readings", "upsert_series_stream",
-           "gap_detection_stream", "daily_energy_stream", "run_available",
-           "SERIES_SCHEMA", "STREAM_GAPS_SCHEMA", "DAILY_TOTALS_SCHEMA"]
