@@ -16,9 +16,13 @@ def land(df, folder, name):
 
 READINGS = [("A", "2013-01-01 00:00:00", 1.0), ("A", "2013-01-01 03:00:00", 2.0),
             ("A", "2013-01-02 10:00:00", 2.0), ("B", "2013-01-01 00:00:00", 1.0),
-            ("B", "2013-01-01 00:00:00", 1.0), ("B", "2013-01-01 05:00:00", 4.0)]
+            ("B", "2013-01-01 00:00:00", 1.0), ("B", "2013-01-01 05:00:00", 4.0),
+            ("E", "2013-01-01 00:00:00", 1.0), ("E", "2013-01-01 01:00:00", 1.0)]
 LATE = [("A", "2013-01-01 01:30:00", 5.0), ("A", "2013-01-01 02:00:00", 6.0),
-        ("B", "2013-01-01 02:00:00", 3.0), ("C", "2013-01-03 00:00:00", 1.0)]
+        ("A", "2013-01-01 00:30:00", 5.0), ("A", "2013-01-01 01:00:00", 5.0),
+        ("A", "2013-01-01 02:30:00", 5.0),
+        ("B", "2013-01-01 02:00:00", 3.0), ("C", "2013-01-03 00:00:00", 1.0),
+        ("E", "2013-01-01 00:30:00", 1.0)]
 
 
 def test_gap_stream_retracts_closed_gaps(spark, scratch):

@@ -214,7 +214,7 @@ def gaps_table_path(store: TableStore) -> str:
 def read_gaps(spark: SparkSession, store: TableStore) -> DataFrame:
     """The gap set a stream maintains."""
     return _read_partitioned(spark, gaps_table_path(store), STREAM_GAPS_SCHEMA, BUCKET,
-                             T.IntegerType()).drop(BUCKET)
+                             T.IntegerType()).where(F.col("next_ts").isNotNull()).drop(BUCKET)
 
 
 def gap_detection_stream(spark: SparkSession, landing: str, store: TableStore,
@@ -244,9 +244,14 @@ def gap_detection_stream(spark: SparkSession, landing: str, store: TableStore,
                   .select("id", "ts", "val"))
         fresh = gap_pairs(logged.join(meters, "id", "left_semi"))
         current = _read_partitioned(spark, path, STREAM_GAPS_SCHEMA, BUCKET, T.IntegerType()) \
-            .where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+            .where(F.col(BUCKET).isin(buckets) & F.col("next_ts").isNotNull()).drop(BUCKET)
+        # A touched bucket may end with no gaps at all; one placeholder row per touched
+        # bucket (no next_ts, which a gap always has) makes sure its partition is
+        # rewritten rather than left with closed gaps.
+        placeholders = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} int")
         merged = (current.join(meters, "id", "left_anti").unionByName(fresh)
-                  .withColumn(BUCKET, _bucket_of("id")))
+                  .withColumn(BUCKET, _bucket_of("id"))
+                  .unionByName(placeholders, allowMissingColumns=True))
         _swap_partitions(spark, merged, path, BUCKET, f"{store.root}/stream/_staging/gaps")
 
     return (_source(spark, landing, READINGS_SCHEMA, files_per_batch).writeStream
