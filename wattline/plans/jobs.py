@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import checks, devices, gaps, profile, reports, series
+from wattline.operators import accuracy, checks, devices, gaps, profile, reports, series
 from wattline.plans import loading, model_build, pipeline
 from wattline.sources import footers, halfhourly, jdbc
 from wattline.sources.store import TableStore, create_tables, new_run_folder, \
@@ -267,6 +267,14 @@ def gap_length_histogram(spark, tables_dir):
     return gaps.gap_length_histogram(gaps.gap_pairs(readings(spark, tables_dir)))
 
 
+def profile_deviation_by_day(spark, tables_dir):
+    return accuracy.profile_deviation_by_day(readings(spark, tables_dir))
+
+
+def fill_error_holdout(spark, tables_dir, folds: int = 5):
+    return accuracy.fill_error_holdout(readings(spark, tables_dir), folds)
+
+
 def meter_coverage(spark, tables_dir):
     return reports.meter_coverage(readings(spark, tables_dir))
 
