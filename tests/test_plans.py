@@ -33,3 +33,11 @@ def test_windows_over_readings_are_partitioned(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(jobs.global_mean(spark, sf0001))
     assert "ReadSchema: struct<val:float>" in text
+
+
+def test_accuracy_reports_read_twice_and_join_only_the_profile(spark, sf0001):
+    for job in (jobs.profile_deviation_by_day, jobs.fill_error_holdout):
+        text = plan_text(job(spark, sf0001))
+        assert text.count("FileScan parquet") == 2, job.__name__
+        assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
