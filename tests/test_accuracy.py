@@ -123,3 +123,43 @@ def test_holdout_hides_every_whole_hour_reading_once(spark, sf0001):
 def test_holdout_needs_two_folds(spark):
     with pytest.raises(ValueError):
         accuracy.fill_error_holdout(readings(spark, [("a", "2013-01-01 00:00:00", 1.0)]), 1)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_holdout_with_a_hot_meter_matches_brute_force(spark, seed):
+    from test_properties import random_readings
+    r = random_readings(spark, seed)
+    expected = brute_force_holdout(with_folds(spark, r, 3), 3)
+    assert_frames_match(accuracy.fill_error_holdout(r, 3), expected, rtol=1e-6)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = accuracy.fill_error_holdout(r.repartition(5), 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert_frames_match(again, expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_deviation_with_a_hot_meter_matches_brute_force(spark, seed):
+    from test_properties import random_readings
+    pdf = random_readings(spark, seed).toPandas()
+    pdf = pdf[pdf["val"].notna()].copy()
+    pdf["ts"] = pd.to_datetime(pdf["ts"])
+    pdf["v"] = pdf["val"].astype(float)
+    pdf["cal"] = pdf["ts"].dt.month * 10000 + pdf["ts"].dt.day * 100 + pdf["ts"].dt.hour
+    pdf["p"] = pdf["cal"].map(pdf.groupby("cal")["v"].mean())
+    g = pdf["v"].mean()
+    pdf["e"] = pdf["p"] * pdf["id"].map(pdf.groupby("id")["v"].mean() / g)
+    pdf["date"] = pdf["ts"].dt.date
+    rows = []
+    for (meter, day), grp in pdf.groupby(["id", "date"]):
+        actual, exp = grp["v"].sum(), grp["e"].sum()
+        rows.append({"id": meter, "date": day, "n_readings": len(grp), "actual_kwh": actual,
+                     "expected_kwh": exp, "deviation_kwh": actual - exp,
+                     "relative_deviation": (actual - exp) / exp if exp != 0 else np.nan,
+                     "rmse_kwh": np.sqrt(((grp["v"] - grp["e"]) ** 2).mean())})
+    expected = pd.DataFrame(rows)
+    expected["date"] = expected["date"].astype(str)
+    got = accuracy.profile_deviation_by_day(random_readings(spark, seed)) \
+        .withColumn("date", F.col("date").cast("string"))
+    assert_frames_match(got, expected, rtol=1e-6)
