@@ -132,18 +132,20 @@ def grouped_kde(samples: DataFrame, grid: Sequence[float], by: str = "series",
 
     ``h = stddev_samp * n^(-1/5)``. Groups with fewer than two rows or no spread are left
     out. Values are first counted per distinct value, so repeated samples cost one
-    kernel evaluation; the grid is a caller's list, broadcast with the kernel sums.
+    kernel evaluation. The grid is a caller's list of points, expanded next to each
+    distinct value as an array literal, so no join is needed for it; the per-group
+    statistics are one row per group and the join to them is left to the adaptive
+    planner, which broadcasts them when they are small.
     """
     stats = (samples.groupBy(by)
              .agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_sd"))
              .where((F.col("_n") >= 2) & (F.col("_sd") > 0))
              .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     weights = samples.groupBy(by, value).agg(F.count(F.lit(1)).alias("_w"))
-    spark = samples.sparkSession
-    xs = F.broadcast(spark.createDataFrame([(float(x),) for x in grid], "x double"))
+    xs = F.explode(F.array(*[F.lit(float(x)) for x in grid])).alias("x")
     kernel = F.exp(-F.pow((F.col("x") - F.col(value)) / F.col("_h"), 2) / 2)
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return (weights.join(stats, by).crossJoin(xs)
+    return (weights.join(stats, by).select("*", xs)
             .groupBy(by, "x")
             .agg(F.sum(F.col("_w") * kernel / norm).alias("density")))
 
