@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.llm import mixing, pieces, quality, secrets, shingle_join
+from wattline.llm import mixing, perspectives, pieces, quality, secrets, shingle_join, \
+    url_model
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,13 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, by five-word shingles."""
     return shingle_join.ngram_jaccard_join(table(spark, tables_dir, "documents"))
+
+
+def rotate_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The turns of every conversation as seen by each of its speakers."""
+    return perspectives.rotate_perspectives(table(spark, tables_dir, "conversations"))
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the character models."""
+    return url_model.judge_urls(table(spark, tables_dir, "pages"))
