@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.llm import mixing, perspectives, pieces, quality, secrets, shingle_join, \
-    url_model
+    url_model, vector_links
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def rotate_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the character models."""
     return url_model.judge_urls(table(spark, tables_dir, "pages"))
+
+
+def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near duplicates every embedding has, and its group of them."""
+    return vector_links.link_near_vectors(table(spark, tables_dir, "embeddings"))

@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components
+from wattline.llm.groups import Forest, block_pairs, runs_of_keys
 from wattline.llm.tables import stored
-from wattline.llm.words import mix, runs_of_keys, shingle_hashes, split_words, text_slices
+from wattline.llm.words import mix, shingle_hashes, split_words, text_slices
 
 LEAF = 24
-BLOCK_BYTES = 48 << 20
 COMMON_SHARE = 1 / 1000
 COUNTED_DOCS = 2048
 
@@ -155,38 +155,6 @@ def _meetings(keys: DataFrame) -> DataFrame:
     return met.unionByName(met.select("cell", F.col("cell").alias("id")).distinct())
 
 
-def _blocks(members: DataFrame, group: str, weight: str) -> DataFrame:
-    """Adds ``low, high``: the block pairs in which a group's members meet.
-
-    A group of up to ``BLOCK_BYTES`` is one pair (0, 0). A heavier one is cut into blocks by
-    a hash of the id, and each member goes to every pair that holds its block, so any two
-    members still meet.
-    """
-    sizes = members.groupBy(group).agg(
-        F.ceil(F.sum(weight) / F.lit(BLOCK_BYTES)).cast("int").alias("blocks"),
-        F.count(F.lit(1)).alias("in_group")).where("in_group > 1")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return (members.join(sizes.drop("in_group"), group)
-            .withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(
-                F.col("blocks") - 1, F.lit(0)))))
-            .withColumn("low", F.least("own", "other"))
-            .withColumn("high", F.greatest("own", "other"))
-            .drop("own", "other", "blocks"))
-
-
-class _Forest:
-    """Which members of a group are known to be connected."""
-
-    def __init__(self, n: int):
-        self.root = np.arange(n)
-
-    def join(self, a: int, b: int) -> None:
-        low, high = sorted((self.root[a], self.root[b]))
-        if low != high:
-            self.root[self.root == high] = low
-
-
 def _tree(sizes: np.ndarray, bits: np.ndarray, members: np.ndarray) -> list[tuple]:
     """Nodes (members, smallest size, largest size, OR of the bitmaps, spare, children)."""
     spare = sizes - np.bitwise_count(bits).sum(axis=1)
@@ -203,7 +171,7 @@ def _tree(sizes: np.ndarray, bits: np.ndarray, members: np.ndarray) -> list[tupl
     return level
 
 
-def linked_members(sizes: np.ndarray, bits: np.ndarray, percent: int, forest: _Forest,
+def linked_members(sizes: np.ndarray, bits: np.ndarray, percent: int, forest: Forest,
                    overlaps=None, fresh: np.ndarray | None = None) -> None:
     """Joins in ``forest`` the members whose sets may overlap enough, or do.
 
@@ -260,7 +228,7 @@ def link_group(sizes: np.ndarray, bitmaps: list[bytes], percent: int,
     Bitmap widths double with the set size. Members link only if their widths are equal or
     neighbours, so each width is handled together with the next, folded to half.
     """
-    forest = _Forest(len(sizes))
+    forest = Forest(len(sizes))
     widths = np.array([len(b) for b in bitmaps])
 
     def stack_bits(members, width):
@@ -275,7 +243,7 @@ def link_group(sizes: np.ndarray, bitmaps: list[bytes], percent: int,
         if len(members) < 2:
             continue
         bits = np.concatenate([stack_bits(part, width) for part in (own, double) if len(part)])
-        part = _Forest(len(members))
+        part = Forest(len(members))
         _, part.root = np.unique(forest.root[members], return_inverse=True)
         overlaps = None
         if sets is not None:
@@ -343,7 +311,7 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
 
     met = _meetings(classes.select(F.explode("prefix").alias("key"), "id"))
     members = met.join(classes.select("id", "n", "bits"), "id")
-    near = _links(_blocks(members.withColumn("weight", F.length("bits")), "cell", "weight"),
+    near = _links(block_pairs(members.withColumn("weight", F.length("bits")), "cell", "weight"),
                   "cell", percent)
     families = connected_components(near)
 
@@ -362,7 +330,7 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
 
     texts = docs.join(families.withColumnRenamed("id", "doc_id"), "doc_id")
     sets = texts.mapInArrow(pack, "id long, family long, n long, shingles binary")
-    links = _links(_blocks(stored(sets, "sets").withColumn("weight", F.length("shingles")),
+    links = _links(block_pairs(stored(sets, "sets").withColumn("weight", F.length("shingles")),
                            "family", "weight"), "family", percent)
     found = connected_components(links)
 
