@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.llm import mixing, perspectives, pieces, quality, secrets, shingle_join, \
-    url_model, vector_links
+from wattline.llm import class_model, mixing, perspectives, pieces, quality, secrets, \
+    shingle_join, url_model, vector_links
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near duplicates every embedding has, and its group of them."""
     return vector_links.link_near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of every document under word and class models of the corpus."""
+    return class_model.score_documents(table(spark, tables_dir, "documents"))
