@@ -200,7 +200,7 @@ def linked_members(sizes: np.ndarray, bits: np.ndarray, percent: int, forest: Fo
             if u is v:
                 c = u[5]
                 stack += [(c[i], c[j]) for i in range(len(c)) for j in range(i, len(c))]
-            elif len(u[0]) >= len(v[0]):
+            elif u[5] and (not v[5] or len(u[0]) >= len(v[0])):
                 stack += [(x, v) for x in u[5]]
             else:
                 stack += [(u, x) for x in v[5]]
@@ -295,15 +295,17 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     distinct runs of ``size`` words; with fewer words it is the whole sequence; an empty or
     null text has an empty set and links with nothing. Documents link when the intersection
     holds at least ``percent`` hundredths of the union. ``component_id`` is the smallest
-    ``doc_id`` reachable by links, the own one included. ``doc_id`` must be unique and not
-    null; other columns are ignored. An empty table gives an empty result.
+    ``doc_id`` reachable by links, the own one included. A row without ``doc_id`` brings no
+    links of its own and gets the group of an equal text, if there is one. Repeated rows stay
+    and share a group; texts that differ must not share an id. Other columns are ignored. An
+    empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     common = np.array([r[0] for r in common_shingles(docs, size).toLocalIterator()],
                       dtype=np.int64).view(np.uint64)
     signed = stored(_signatures(docs, size, percent, common), "signatures")
 
-    classes = (signed.where("n > 0").groupBy("n", "d1", "d2")
+    classes = (signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "d1", "d2")
                .agg(F.min("doc_id").alias("id"),
                     F.min_by(F.struct("prefix", "bits"), "doc_id").alias("s"))
                .select("id", "n", "d1", "d2", "s.prefix", "s.bits"))
