@@ -187,7 +187,7 @@ def _count(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         frequent_unit = np.zeros(len(known.hashes), dtype=np.int32)
         pairs = np.zeros(_UNITS * _UNITS, dtype=np.int64)
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids = batch.column("doc_id")
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             for texts in text_slices(batch.column("text")):
                 words = split_words(texts)
@@ -210,7 +210,7 @@ def _count(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                     first = np.flatnonzero(new)
                     which = order[first]
                     yield rows("rare", len(which), key=pa.array(h[which].view(np.int64)),
-                               doc=pa.array(ids[texts.rows][doc[which]]),
+                               doc=ids[texts.rows].take(pa.array(doc[which])),
                                n=pa.array(np.diff(np.append(first, len(order)))),
                                unit=pa.array(unit[which].astype(np.int32)),
                                held_out=pa.array(out[doc[which]]))
@@ -247,12 +247,15 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRIN
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (single words) and ``score`` (class
-    bigrams). ``doc_id`` is a unique whole number. Words are lower-cased (A-Z); both models
-    add ``ADDED`` to each word's count and keep the share of one more word for unseen ones.
-    A null text is empty and has only its end. Documents for which the SQL condition
-    ``held_out`` is true are scored but not learned from.
+    bigrams). ``doc_id`` is a whole number. Words are lower-cased (A-Z); both models add
+    ``ADDED`` to each word's count and keep the share of one more word for unseen ones. A null
+    text is empty and has only its end. Documents for which the SQL condition ``held_out`` is
+    true are scored but not learned from; a null condition counts as false. Repeated rows are
+    learned from and scored one by one. Where different texts share an id, or have none, the
+    scores of their rare words are shared out by number. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.expr(held_out).alias("held_out"))
+    docs = docs.select("doc_id", "text",
+                       F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     lexicon = frequent_words(docs)
     counted = stored(_count(docs, lexicon), "word-counts")
 
@@ -297,24 +300,28 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRIN
                 before = np.concatenate([[classes[_END]], sequence[:-1]])
                 starts = words.first[:-1] + np.arange(len(texts))
                 parts = (_with_ends((seen[at] > 0).astype(np.int64), words, int(n_ends > 0)),
+                         _with_ends((at < 0).astype(np.int64), words, 0),
                          _with_ends(own_score[at], words, np.log10(n_ends + ADDED)),
                          steps[before, sequence])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[texts.rows], batch.column("held_out")[texts.rows],
                      pa.array(np.diff(words.first) + 1),
                      *[pa.array(np.add.reduceat(p, starts)) for p in parts]],
-                    ["doc_id", "held_out", "n_tokens", "known", "words", "classes"])
+                    ["doc_id", "held_out", "n_tokens", "known", "rare", "words", "classes"])
 
     scored = docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, known long, "
-                                    "words double, classes double")
-    rest = rare.groupBy(F.col("doc").alias("doc_id")).agg(
+                                    "rare long, words double, classes double")
+    rest = rare.groupBy("doc").agg(
+        F.sum("n").alias("all_rare"),
         F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("more_known"),
         F.sum(F.col("n") * F.log10(F.col("c") + ADDED)).alias("more_words"))
-    words = F.col("words") + F.coalesce("more_words", F.lit(0.0))
+    share = F.col("rare") / F.col("all_rare")  # below 1 only for a repeated id
+    words = F.col("words") + F.coalesce(F.col("more_words") * share, F.lit(0.0))
+    known = F.col("known") + F.coalesce(F.round(F.col("more_known") * share), F.lit(0))
     per_token = float(np.log10(total + ADDED * (int(kinds.sum()) + 1)))
-    return scored.join(rest, "doc_id", "left").select(
+    return scored.join(rest, F.col("doc_id").eqNullSafe(F.col("doc")), "left").select(
         "doc_id", "held_out", "n_tokens",
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).cast("long").alias("n_known"),
+        known.cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (words - F.col("n_tokens") * per_token).alias("base_score"),
         (words + F.col("classes")).alias("score"))

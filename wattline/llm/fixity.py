@@ -21,25 +21,24 @@ FILE_GROUP_BITS = 12
 def warc_records(pages: DataFrame, records_per_file: int = 1000) -> DataFrame:
     """Web pages as WARC response records: ``record_id, file, offset, record``.
 
-    ``pages`` has a unique whole number ``page_id``, ``url`` and ``html``; null values are
-    written as empty. A file takes the pages of ``records_per_file`` consecutive ids.
+    ``pages`` has a whole number ``page_id``, ``url`` and ``html``; null values are written as
+    empty, and repeated pages one after the other. A file takes the pages of
+    ``records_per_file`` consecutive ids, and one file those without an id.
     """
     body = F.coalesce("html", F.lit(""))
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"),
-        F.col("page_id").cast("string"), F.lit(">\r\nWARC-Target-URI: "),
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Target-URI: "),
         F.coalesce("url", F.lit("")), F.lit("\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
     number = F.floor(F.col("page_id") / records_per_file)
     rows = pages.select(F.col("page_id").alias("record_id"),
                         F.format_string("pages-%08d.warc", number).alias("file"),
                         F.encode(record, "UTF-8").alias("record"))
-    before = (Window.partitionBy("file").orderBy("record_id")
+    before = (Window.partitionBy("file").orderBy("record_id", "record")
               .rowsBetween(Window.unboundedPreceding, -1))
-    sizes = rows.select("record_id", "file", F.octet_length("record").cast("long").alias("n"))
-    offsets = sizes.select("record_id", F.coalesce(F.sum("n").over(before), F.lit(0))
-                           .alias("offset"))
-    return rows.join(offsets, "record_id").select("record_id", "file", "offset", "record")
+    offset = F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0))
+    return rows.select("record_id", "file", offset.alias("offset"), "record")
 
 
 def record_hashes(records: DataFrame) -> DataFrame:

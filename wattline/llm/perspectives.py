@@ -22,7 +22,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     and an empty span elsewhere. A sample's full text is its ``rendered`` values in the order
     of ``turn``, so a conversation of any length never has to fit into one task.
 
-    System turns keep their role in every sample, and the system is no speaker; a
+    Turns without a ``conv_id`` form one conversation; other columns are ignored. System
+    turns keep their role in every sample, and the system is no speaker; a
     conversation that has only system turns gives no sample. A null or empty role is the
     speaker ``unknown``, a null text is empty, and repeated turns stay. Names are cut down to
     letters, digits, ``_`` and ``-``; a turn mark inside a text gets a space after ``<``, so
@@ -33,7 +34,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", speaker.alias("speaker"),
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("< |im_")).alias("text"))
     speakers = (said.where("speaker != 'system'")
-                .select("conv_id", F.col("speaker").alias("perspective")).distinct())
+                .select(F.col("conv_id").alias("of"), F.col("speaker").alias("perspective"))
+                .distinct())
     own = F.col("speaker") == F.col("perspective")
     name = F.regexp_replace("speaker", "[^A-Za-z0-9_-]", "_")
     header = F.concat(
@@ -42,7 +44,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("user name="), name)),
         F.lit("\n"))
     begin = F.length("header")
-    return (said.join(speakers, "conv_id").withColumn("header", header)
+    return (said.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
+            .withColumn("header", header)
             .select("conv_id", "perspective", "turn", "speaker",
                     F.concat("header", "text", F.lit(END + "\n")).alias("rendered"),
                     F.when(own, begin).otherwise(0).cast("long").alias("train_start"),

@@ -2,7 +2,7 @@
 
 The fixed patterns find assignments to names such as ``password``, access keys and long
 hexadecimal runs. Beyond them, a value that follows a credential word ("the pwd is ...",
-``passphrase=...``) is a secret only if it is hard to guess; "password: required" is not. The
+``passphrase=...``) is a secret only if it is hard to guess; "pwd: required" is not. The
 cost of guessing it is that of its cheapest segmentation into common words, dates, repeats,
 keyboard walks and brute-force spans, found by dynamic programming.
 """

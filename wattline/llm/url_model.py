@@ -96,18 +96,20 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     return t.select("gram", (F.col("p_good") - F.col("p_bad")).alias("score"))
 
 
-def _mean_scores(pages: DataFrame, scores: DataFrame, *keep: str) -> DataFrame:
-    """The mean gram score of each page; pages without a host and path are absent. The
-    scores are bounded by the alphabet, so they are broadcast."""
-    return (_grams(pages, *keep).join(F.broadcast(scores), "gram")
-            .groupBy(*keep).agg(F.avg("score").alias("score")))
+def _mean_scores(pages: DataFrame, scores: DataFrame) -> DataFrame:
+    """``host, path, label, score``: the mean gram score of each distinct URL; those without
+    a host and path are absent. The scores are bounded by the alphabet, so they are broadcast.
+    """
+    keep = ["host", "path", "label"]
+    return (_grams(pages.select(keep).distinct(), *keep).join(F.broadcast(scores), "gram")
+            .groupBy(keep).agg(F.avg("score").alias("score")))
 
 
 def best_limit(scored: DataFrame) -> float:
     """The score from which on URLs are accepted: it parts ``allow`` from ``block`` best.
 
-    Scores are counted in steps of a hundredth between -10 and 10. Without rows of both
-    kinds the limit is 0.
+    Scores are counted in steps of a hundredth between -10 and 10; the limit lies halfway
+    between the two steps that it parts. Without rows of both kinds it is 0.
     """
     step = F.round(F.greatest(F.least("score", F.lit(10.0)), F.lit(-10.0)) * 100).cast("int")
     steps = scored.groupBy(step.alias("step")).agg(
@@ -117,9 +119,11 @@ def best_limit(scored: DataFrame) -> float:
     below = every.orderBy("step")
     shares = [F.sum(kind).over(below) / F.nullif(F.sum(kind).over(every), F.lit(0))
               for kind in ("bad", "good")]
-    best = (steps.withColumn("gain", shares[0] - shares[1]).where("gain IS NOT NULL")
-            .orderBy(F.desc("gain"), "step").first())
-    return 0.0 if best is None else (best["step"] + 0.5) / 100
+    following = F.coalesce(F.lead("step").over(below), F.col("step") + 1)
+    best = (steps.select("step", (shares[0] - shares[1]).alias("gain"),
+                         ((F.col("step") + following) / 200).alias("limit"))
+            .where("gain IS NOT NULL").orderBy(F.desc("gain"), "step").first())
+    return 0.0 if best is None else best["limit"]
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] | None = None) -> DataFrame:
@@ -127,8 +131,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] | None = None) -> Data
 
     ``verdict`` is that of the longest fitting rule, else the models'. ``score`` is the mean
     log-likelihood difference for each character, given where no rule fits. A URL that is
-    null or has no ``://`` has an empty host and path and scores 0. ``page_id`` must be
-    unique; other columns are ignored.
+    null or has no ``://`` has an empty host and path and scores 0. Rows pass through one to
+    one, whatever their ids; other columns are ignored.
     """
     rules = RULES if rules is None else rules
     host, path = host_and_path("url")
@@ -146,11 +150,11 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] | None = None) -> Data
                    F.count_if(F.col("teaches") == "block").alias("bad")))
     scores = stored(gram_scores(counts), "url-grams")
     settled = ruled.where("label IS NOT NULL AND kept_out")
-    limit = best_limit(_mean_scores(settled, scores, "page_id", "label"))
+    limit = best_limit(_mean_scores(settled, scores))
 
-    judged = _mean_scores(ruled.where("rule IS NULL"), scores, "page_id")
+    judged = _mean_scores(ruled.where("rule IS NULL"), scores).drop("label")
     score = F.when(F.col("rule").isNull(), F.coalesce("score", F.lit(0.0)))
-    return (ruled.join(judged, "page_id", "left").withColumn("score", score)
+    return (ruled.join(judged, ["host", "path"], "left").withColumn("score", score)
             .select("page_id", "host", "path", "rule",
                     F.coalesce("label", F.when(F.col("score") >= limit, "allow")
                                .otherwise("block")).alias("verdict"), "score"))

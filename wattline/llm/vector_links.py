@@ -159,7 +159,9 @@ def link_near_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float
     counts the other vectors linked directly, ``component_id`` is the smallest ``vec_id``
     reachable by links, and ``kept`` marks the vector that has this id. A vector that is
     null, empty or zero, or that holds a null or a value that isn't finite, links with
-    nothing. Vectors of unequal length compare as if padded with zeros.
+    nothing; nor does a row without ``vec_id``, which is kept. Repeated rows count as further
+    vectors. Vectors of unequal length compare as if padded with zeros. Other columns are
+    ignored, and an empty table gives an empty result.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, drawn by a hash of their
     ids; all vectors are indexed and all visit. Their number of codes follows the number of
@@ -169,7 +171,7 @@ def link_near_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float
     """
     item = embeddings.schema["embedding"].dataType.elementType.simpleString()
     kind = "float32" if item == "float" else "float64"
-    usable = F.coalesce(
+    usable = F.col("vec_id").isNotNull() & F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                  & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0),
         F.lit(False))
@@ -231,4 +233,4 @@ def link_near_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float
     component = F.coalesce("component", "vec_id")
     return (rows.join(classes, "embedding", "left")
             .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
-                    component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
+                    component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")))
