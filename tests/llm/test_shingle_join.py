@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from wattline.llm.shingle_join import ngram_jaccard_join
+from wattline.llm.shingle_join import drop_near_copies, ngram_jaccard_join
 
 SCHEMA = "doc_id long, text string, component_id string, n long"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -90,6 +90,8 @@ def test_rows_without_id_and_repeated_rows(spark):
     df = ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, df.collect()), key=str) == sorted(
         [(7, 16, 3), (3, 16, 3), (3, 16, 3), (None, 16, 3), (None, 1, None)], key=str)
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(rows[2:], key=str)
 
 
 def test_empty_table(spark):

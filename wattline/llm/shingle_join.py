@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components
@@ -341,3 +341,15 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     return (signed.select("doc_id", "n", "d1", "d2").join(labels, ["n", "d1", "d2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one row left of each group: the one with the smallest ``doc_id``.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    further = ngram_jaccard_join(docs, size, percent).where("doc_id != component_id")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return (docs.join(further.select("doc_id").distinct(), "doc_id", "left_anti")
+            .select("*", copy.alias("_copy")).where("_copy = 1 OR doc_id IS NULL")
+            .select(docs.columns))
