@@ -15,15 +15,12 @@ from wattline.llm.tables import stored
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = quality.quality_verdicts(docs, jobs.table(spark, sf_dir, "labels"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return quality.drop_poor(docs, jobs.table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near copies."""
-    groups = shingle_join.ngram_jaccard_join(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id",
-                     "left_semi")
+    return shingle_join.drop_near_copies(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
