@@ -85,3 +85,28 @@ def test_ingest_stream_equals_batch(spark, scratch):
     land(lines.where(lines.source_file == "block_1.csv"), landing, "block_1.csv")
     sj.run_available(sj.ingest_stream(spark, f"{landing}/*", out, cp))
     assert rows_of(sj.ingested_readings(spark, out)) == rows_of(clean_readings(lines))
+
+
+def test_crash_between_two_versions_loses_nothing(spark, scratch):
+    """A half-written version of a later batch is ignored, and written anew by the replay."""
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    r, late = readings(spark, READINGS), readings(spark, LATE)
+    rows = [series.tag_provenance(x, False, "2014-01-01 00:00:00") for x in (r, late)]
+    for kind, start, first, second, read, want in (
+            ("gaps", sj.gap_detection_stream, r, late, sj.read_gaps,
+             gaps.gap_pairs(r.unionByName(late))),
+            ("series", sj.upsert_series_stream, rows[0], rows[1], sj.read_series,
+             series.compact_timeseries(rows[0].unionByName(rows[1])))):
+        landing, cp = os.path.join(scratch, kind), os.path.join(scratch, f"cp-{kind}")
+        land(first.withColumn("val", first.val.cast("float")), landing, "f1")
+        sj.run_available(start(spark, f"{landing}/*", store, cp))
+        before = rows_of(read(spark, store))
+        folder = {"gaps": "slots", "series": "timeseries"}[kind]
+        half = os.path.join(store.root, "stream", folder, "batch=1", "_day=2013-01-01")
+        os.makedirs(half)
+        with open(os.path.join(half, "part-0.parquet"), "wb") as f:
+            f.write(b"made up: the start of a file that a crash cut off")
+        assert rows_of(read(spark, store)) == before
+        land(second.withColumn("val", second.val.cast("float")), landing, "f2")
+        sj.run_available(start(spark, f"{landing}/*", store, cp))
+        assert rows_of(read(spark, store)) == rows_of(want)

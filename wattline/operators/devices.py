@@ -41,11 +41,6 @@ def new_devices(devices: DataFrame, readings: DataFrame) -> DataFrame:
     return derive_devices(readings).join(devices.select("id"), "id", "left_anti")
 
 
-def with_new_devices(devices: DataFrame, readings: DataFrame) -> DataFrame:
-    """The dimension after adding absent devices; existing rows stay as they are."""
-    return devices.select("id", "name").unionByName(new_devices(devices, readings))
-
-
 def lookup_device(devices: DataFrame, name: str) -> DataFrame:
     """The registry row(s) whose name equals ``name`` exactly (at most one: names are
     unique in the dimension)."""

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions import at_time, day_start, floor_hour, hours, minutes, \
-    seconds_between
-from wattline.operators.neighbours import with_next
+from wattline.functions import at_time, day_start, epoch_micros, floor_hour, hours, \
+    minutes, seconds_between
 from wattline.sources.store import checkpointed
 
 GAP_COLUMNS = ("id", "gap_id", "ts", "next_ts", "val", "next_val")
@@ -23,47 +22,57 @@ def one_microsecond():
     return F.expr("INTERVAL '0.000001' SECOND")
 
 
+def slot_ends(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
+    """The first and last reading of every meter and time slot: ``id, slot, first, last``.
+
+    Slots are ``step_minutes`` long, so two readings of one slot never bound a gap, and the
+    slots' ends are all that gap detection needs. However often a meter reports, it has one
+    row a slot, and rows are reduced before they are shuffled. Readings without a time are
+    left out.
+    """
+    at = F.struct("ts", F.col("val").alias("val"))
+    slot = F.floor(epoch_micros("ts") / (step_minutes * 60_000_000))
+    return (readings.where(F.col("ts").isNotNull()).groupBy("id", slot.alias("slot"))
+            .agg(F.min(at).alias("first"), F.max(at).alias("last")))
+
+
+def gaps_between(slots: DataFrame, step_minutes: int = 30) -> DataFrame:
+    """Unnumbered gaps between the slots of ``slot_ends``; the window holds one row a slot."""
+    following = F.lead("first").over(Window.partitionBy("id").orderBy("slot"))
+    return (slots.withColumn("next", following)
+            .where(F.col("next.ts") - F.col("last.ts") > minutes(step_minutes))
+            .select("id", F.col("last.ts").alias("ts"), F.col("next.ts").alias("next_ts"),
+                    F.col("last.val").cast("double").alias("val"),
+                    F.col("next.val").cast("double").alias("next_val")))
+
+
 def gap_pairs(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
     """Unnumbered gaps: ``id, ts, next_ts, val, next_val`` (values as double)."""
-    pairs = with_next(readings.select("id", "ts", "val"))
-    return (pairs
-            .where(F.col("next_ts") - F.col("ts") > minutes(step_minutes))
-            .select("id", "ts", "next_ts",
-                    F.col("val").cast("double").alias("val"),
-                    F.col("next_val").cast("double").alias("next_val")))
+    return gaps_between(slot_ends(readings, step_minutes), step_minutes)
 
 
 def number_gaps(gaps: DataFrame) -> DataFrame:
     """Adds ``gap_id``: dense from 0 over all gaps in (id, ts) order.
 
-    The rank inside a meter is a window by meter; a meter holds at most one gap per
-    half hour of its span, so no task grows with the fleet. The meter's offset is a
-    running sum over one row per meter. ``gaps`` is read twice, so it should be a stored
-    or checkpointed frame.
+    The gaps are dealt out in ranges, sorted and checkpointed. A gap's number is its place in
+    its partition plus the rows of the partitions before it, so the only step in one task
+    reads one row for each partition.
     """
-    by_meter = gaps.repartition("id")
-    per_meter = by_meter.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_meter.select(
-        "id",
-        F.coalesce(F.sum("_n").over(
-            Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).cast("long").alias("_offset"))
-    ranked = by_meter.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("id").orderBy("ts")) - 1)
-    return (ranked.join(offsets, "id")
-            .select("id", (F.col("_offset") + F.col("_rank")).alias("gap_id"),
+    ranges = checkpointed(gaps.repartitionByRange("id", "ts").sortWithinPartitions("id", "ts"))
+    placed = ranges.select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+                           .alias("_place"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .select("id", (F.col("_offset") + F.col("_place")).alias("gap_id"),
                     *[c for c in gaps.columns if c != "id"]))
 
 
 def find_gaps(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
-    """Every gap with both bounding readings and a table-wide ``gap_id``.
-
-    Numbering reads the gaps twice (per-meter counts, then ranks), so the unnumbered
-    gaps are checkpointed to the session's checkpoint folder first: the window over all
-    readings runs once, and the lineage is cut there.
-    """
-    pairs = checkpointed(gap_pairs(readings, step_minutes))
-    return number_gaps(pairs).select(*GAP_COLUMNS)
+    """Every gap with both bounding readings and a table-wide ``gap_id``."""
+    return number_gaps(gap_pairs(readings, step_minutes)).select(*GAP_COLUMNS)
 
 
 def split_gaps_by_day(gaps: DataFrame) -> DataFrame:
@@ -131,15 +140,6 @@ def scale_to_meter(candidates: DataFrame, participants: DataFrame) -> DataFrame:
     return candidates.join(factors, "id")
 
 
-def exclude_bounds(candidates: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Candidate rows whose ``(id, ts)`` is not a real reading bounding a gap.
-
-    ``fill_gaps`` needs no such join: its hours are strictly inside their gap, and a
-    gap has no reading inside it, so this only guards fills built by other means.
-    """
-    return candidates.join(bounds.select("id", "ts"), ["id", "ts"], "left_anti")
-
-
 def fill_gaps(gaps: DataFrame, profile: DataFrame, participants: DataFrame) -> DataFrame:
     """Synthetic rows ``id, gap_id, ts, val`` for the whole hours strictly inside each gap.
 

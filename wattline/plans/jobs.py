@@ -195,7 +195,7 @@ def serve_device_halfhourly_by_name(spark, tables_dir, name: str | None = None):
     name = smallest(reg, "name") if name is None else name
     m = devices.readings_of_device_name(readings(spark, tables_dir), reg, name)
     from wattline.operators.neighbours import with_next
-    nb = with_next(m.withColumnRenamed("device_id", "id"))
+    nb = with_next(m.select(F.col("device_id").alias("id"), "ts", F.col("val").cast("double")))
     return series.halfhourly_of(nb).orderBy("ts", "val")
 
 

@@ -81,13 +81,6 @@ def append_timeseries_run(store: TableStore, real: DataFrame, synthetic: DataFra
     return store.read("main", "timeseries")
 
 
-def rows_of_last_run(series: DataFrame) -> DataFrame:
-    """Rows carrying the series table's newest ``loaded_at``."""
-    newest = series.agg(F.max("loaded_at").alias("_t"))
-    return series.join(F.broadcast(newest), F.col("loaded_at") == F.col("_t")).drop("_t")
-
-
-
 def rebuild_and_compact(readings: DataFrame, store: TableStore,
                         run_time: dt.datetime | str | None = None) -> DataFrame:
     """Restarts the build after a stop: reruns it from the start, then compacts.

@@ -52,12 +52,6 @@ def read_halfhourly_lines(spark: SparkSession, paths: str | Sequence[str]) -> Da
         F.col("`energy(kWh/hh)`").alias("energy"))
 
 
-def rename_readings(raw: DataFrame) -> DataFrame:
-    """The source's column names ``LCLid, tstp, energy(kWh/hh)`` as ``id, ts, val``."""
-    return raw.select(F.col("LCLid").alias("id"), F.col("tstp").alias("ts"),
-                      F.col("`energy(kWh/hh)`").alias("val"))
-
-
 def read_halfhourly_csv(spark: SparkSession, paths: str | Sequence[str],
                         years: Sequence[int] = STUDY_YEARS) -> DataFrame:
     """Clean typed readings ``id, ts, val, year`` of half-hourly CSV files."""

@@ -6,9 +6,8 @@ a file. Output is written from ``foreachBatch`` under the batch id, so a batch r
 after a failure rewrites its own output instead of adding to it:
 
 - ingest writes ``{out}/readings/year=Y/batch=B`` (dynamic partition overwrite);
-- table-maintaining jobs keep a log partitioned by batch id where they need one, and
-  rewrite only the partitions of the maintained table that a batch touches; each merge
-  is idempotent, so a replay leaves the same table.
+- table-maintaining jobs write new versions of the days that a batch touches (see
+  ``DayTable``), and never overwrite a current one.
 
 The runner ``run_available`` processes whatever has arrived and stops
 (``availableNow``); a long-lived deployment uses a processing-time trigger instead.
@@ -16,15 +15,14 @@ The runner ``run_available`` processes whatever has arrived and stops
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.operators.gaps import gap_pairs
+from wattline.operators.gaps import gaps_between, slot_ends
 from wattline.operators.series import SERIES_COLUMNS, compact_timeseries
 from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files
 from wattline.sources.store import READINGS_SCHEMA, SERIES_SCHEMA, TableStore
@@ -37,14 +35,6 @@ LINES_SCHEMA = T.StructType([
     T.StructField("energy", T.StringType()),
 ])
 
-STREAM_GAPS_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("next_ts", T.TimestampNTZType()),
-    T.StructField("val", T.DoubleType()),
-    T.StructField("next_val", T.DoubleType()),
-])
-
 DAILY_TOTALS_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("day", T.DateType()),
@@ -56,27 +46,22 @@ DAILY_TOTALS_SCHEMA = T.StructType([
 ])
 
 
-
 def _source(spark: SparkSession, landing: str, schema: T.StructType,
-            files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", int(files_per_batch))
-            .parquet(landing))
+            files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(landing)
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 1800) -> None:
+def run_available(query: StreamingQuery) -> None:
     """Waits until an ``availableNow`` query has taken every arrived file."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not finish in time")
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
 
 
 # -- ingest ----------------------------------------------------------------------------
 def ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                  years: Sequence[int] = STUDY_YEARS, files_per_batch: int = 1
+                  years: Sequence[int] = STUDY_YEARS, files_per_batch: int | None = None
                   ) -> StreamingQuery:
     """Cleans arriving CSV-line files as the batch ingest does, file by file.
 
@@ -106,96 +91,94 @@ def ingested_readings(spark: SparkSession, out: str) -> DataFrame:
 
 
 # -- table-maintaining streams ---------------------------------------------------------
-# Maintained tables are Parquet data sets partitioned by a coarse key (the month of the
-# time, or a hash bucket of the meter). A batch rewrites only the partitions it touches:
-# the merged rows of those partitions are first written to a staging folder (so the job
-# never overwrites what it reads), then swapped in by dynamic partition overwrite. Every
-# merge is idempotent, so a batch replayed after a failure gives the same partitions.
-
-MONTH = "_month"
-BUCKET = "_bucket"
-BUCKETS = 64
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
-                      part_col: str, part_type: T.DataType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(part_col, part_type)])
-    if not _path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+DAY = "_day"
 
 
-def _swap_partitions(spark: SparkSession, merged: DataFrame, path: str, part_col: str,
-                     staging_root: str) -> None:
-    """Replaces the partitions of ``path`` present in ``merged`` with its rows.
+class DayTable:
+    """A Parquet table partitioned by day, to which every batch adds new versions of days.
 
-    The staging folder is new for each call and removed by it once the swap is done.
+    Batch ``b`` writes the days that it touches to ``{path}/batch=b/_day=D``, merged from the
+    newest versions of earlier batches. They count once the batch's ``_SUCCESS`` marker
+    exists, and readers take the newest version of each day. Nothing that is current is ever
+    overwritten: after a crash a replay starts from the same versions and writes the same
+    rows. A table belongs to one stream checkpoint. Superseded versions stay until an
+    operator removes them.
     """
-    staging = f"{staging_root}-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").option("compression", "zstd").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy(part_col).parquet(path))
-    jvm = spark.sparkContext._jvm
-    sp = jvm.org.apache.hadoop.fs.Path(staging)
-    sp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(sp, True)
 
-
-def _touched(batch: DataFrame, part_col: str) -> list:
-    """The partition values a batch touches (at most one per month or bucket)."""
-    return [r[0] for r in batch.select(part_col).distinct().collect()]
-
-
-def _month_of(col: str) -> F.Column:
-    return F.date_format(F.col(col), "yyyy-MM")
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def _found(self, pattern: str) -> list[str]:
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [s.getPath().toString() for s in fs.globStatus(p) or []]
+
+    def _current(self, below: int | None) -> dict[str, str]:
+        """The folder of the newest version of each day, of batches before ``below``."""
+        batches = {int(p.split("/batch=")[-1].split("/")[0])
+                   for p in self._found("batch=*/_SUCCESS")}
+        newest: dict[str, tuple[int, str]] = {}
+        for p in self._found(f"batch=*/{DAY}=*"):
+            batch, day = p.split("/batch=")[-1].split(f"/{DAY}=")
+            if int(batch) in batches and (below is None or int(batch) < below):
+                newest[day] = max(newest.get(day, (-1, "")), (int(batch), p))
+        return {day: p for day, (_, p) in newest.items()}
+
+    def read(self, below: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those before batch ``below``, of all or some ``days``."""
+        paths = [p for day, p in sorted(self._current(below).items())
+                 if days is None or day in days]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, rows: DataFrame, day: Column, batch_id: int,
+              combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Writes ``combine`` of the stored and the new rows of each day in ``rows``.
+
+        ``day`` gives a row's day. Only the list of touched days reaches the driver. Days are
+        dealt out to tasks by size, so a large one gets several files.
+        """
+        days = {str(r[0]) for r in rows.select(day).distinct().collect() if r[0] is not None}
+        if not days:
+            return
+        new = rows.where(day.isNotNull()).select(*self.schema.names)
+        merged = combine(self.read(batch_id, days).unionByName(new))
+        (merged.select(*self.schema.names, day.alias(DAY)).hint("rebalance", DAY)
+         .write.mode("overwrite").option("compression", "zstd").partitionBy(DAY)
+         .parquet(f"{self.path}/batch={batch_id}"))
 
 
-def _bucket_of(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _maintain(source: DataFrame, checkpoint: str,
+              write_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    return (source.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def series_table_path(store: TableStore) -> str:
-    return f"{store.root}/stream/timeseries"
+def _series_table(spark: SparkSession, store: TableStore) -> DayTable:
+    return DayTable(spark, f"{store.root}/stream/timeseries", SERIES_SCHEMA)
 
 
 def read_series(spark: SparkSession, store: TableStore) -> DataFrame:
     """The compacted series table a stream maintains."""
-    return _read_partitioned(spark, series_table_path(store), SERIES_SCHEMA, MONTH,
-                             T.StringType()).drop(MONTH)
+    return _series_table(spark, store).read()
 
 
 def upsert_series_stream(spark: SparkSession, landing: str, store: TableStore,
-                         checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+                         checkpoint: str, files_per_batch: int | None = None
+                         ) -> StreamingQuery:
     """Keeps the series table compacted as appended rows arrive.
 
-    The table is partitioned by month of ``ts``. A batch is compacted together with the
-    stored rows of the months it touches, and only those months are rewritten.
-    Compaction is idempotent, so replaying a batch changes nothing.
+    A batch is compacted together with the stored rows of the days that it touches.
     """
-    path = series_table_path(store)
+    table = _series_table(spark, store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select(*SERIES_COLUMNS)
-                .withColumn("val", F.col("val").cast("double"))
-                .withColumn(MONTH, _month_of("ts")))
-        months = _touched(rows, MONTH)
-        if not months:
-            return
-        current = _read_partitioned(spark, path, SERIES_SCHEMA, MONTH, T.StringType()) \
-            .where(F.col(MONTH).isin(months))
-        merged = compact_timeseries(current.drop(MONTH).unionByName(rows.drop(MONTH))) \
-            .withColumn(MONTH, _month_of("ts"))
-        _swap_partitions(spark, merged, path, MONTH, f"{store.root}/stream/_staging/series")
+        rows = batch.select(*SERIES_COLUMNS).withColumn("val", F.col("val").cast("double"))
+        table.merge(rows, F.to_date("ts"), batch_id, compact_timeseries)
 
-    return (_source(spark, landing, SERIES_SCHEMA_IN, files_per_batch).writeStream
-            .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _maintain(_source(spark, landing, SERIES_SCHEMA_IN, files_per_batch), checkpoint,
+                     write_batch)
 
 
 SERIES_SCHEMA_IN = T.StructType([
@@ -206,119 +189,71 @@ SERIES_SCHEMA_IN = T.StructType([
     T.StructField("is_synthetic", T.BooleanType()),
 ])
 
+_READING = T.StructType([T.StructField("ts", T.TimestampNTZType()),
+                         T.StructField("val", T.FloatType())])
+SLOTS_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("slot", T.LongType()),
+    T.StructField("first", _READING),
+    T.StructField("last", _READING),
+])
+
 
-def gaps_table_path(store: TableStore) -> str:
-    return f"{store.root}/stream/gaps"
+def _slot_table(spark: SparkSession, store: TableStore) -> DayTable:
+    return DayTable(spark, f"{store.root}/stream/slots", SLOTS_SCHEMA)
 
 
 def read_gaps(spark: SparkSession, store: TableStore) -> DataFrame:
-    """The gap set a stream maintains."""
-    return _read_partitioned(spark, gaps_table_path(store), STREAM_GAPS_SCHEMA, BUCKET,
-                             T.IntegerType()).where(F.col("next_ts").isNotNull()).drop(BUCKET)
+    """The gaps between the readings that a stream has taken so far."""
+    return gaps_between(_slot_table(spark, store).read())
 
 
 def gap_detection_stream(spark: SparkSession, landing: str, store: TableStore,
-                         checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Maintains the gap set as readings arrive in any order.
-
-    Readings go to a log partitioned by meter bucket and batch id (a replayed batch
-    overwrites its own part). A batch changes the gaps of its meters only: those meters'
-    gaps are recomputed from their logged readings, and the buckets holding them are
-    rewritten with the other meters' gaps unchanged. A gap closed or split by a late
-    reading disappears with the recomputation.
-    """
-    log = f"{store.root}/stream/readings_log"
-    path = gaps_table_path(store)
+                         checkpoint: str, files_per_batch: int | None = None
+                         ) -> StreamingQuery:
+    """Keeps the first and last reading of every meter's half hours, whatever the order of
+    arrival. The gaps follow from them, so one closed or split by a late reading is gone."""
+    table = _slot_table(spark, store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("id", "ts", "val").withColumn(BUCKET, _bucket_of("id"))
-        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-         .partitionBy(BUCKET, "batch").parquet(log))
-        buckets = _touched(rows, BUCKET)
-        if not buckets:
-            return
-        meters = rows.select("id").distinct()
-        logged = (spark.read.schema(READINGS_LOG_SCHEMA_BUCKETED).parquet(log)
-                  .where(F.col(BUCKET).isin(buckets) & (F.col("batch") <= batch_id))
-                  .select("id", "ts", "val"))
-        fresh = gap_pairs(logged.join(meters, "id", "left_semi"))
-        current = _read_partitioned(spark, path, STREAM_GAPS_SCHEMA, BUCKET, T.IntegerType()) \
-            .where(F.col(BUCKET).isin(buckets) & F.col("next_ts").isNotNull()).drop(BUCKET)
-        # A touched bucket may end with no gaps at all; one placeholder row per touched
-        # bucket (no next_ts, which a gap always has) makes sure its partition is
-        # rewritten rather than left with closed gaps.
-        placeholders = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} int")
-        merged = (current.join(meters, "id", "left_anti").unionByName(fresh)
-                  .withColumn(BUCKET, _bucket_of("id"))
-                  .unionByName(placeholders, allowMissingColumns=True))
-        _swap_partitions(spark, merged, path, BUCKET, f"{store.root}/stream/_staging/gaps")
-
-    return (_source(spark, landing, READINGS_SCHEMA, files_per_batch).writeStream
-            .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
+        table.merge(slot_ends(batch), F.to_date("first.ts"), batch_id,
+                    lambda slots: slots.groupBy("id", "slot").agg(
+                        F.min("first").alias("first"), F.max("last").alias("last")))
 
-READINGS_LOG_SCHEMA_BUCKETED = T.StructType([
-    *READINGS_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType()),
-    T.StructField("batch", T.LongType())])
+    return _maintain(_source(spark, landing, READINGS_SCHEMA, files_per_batch), checkpoint,
+                     write_batch)
 
 
-def daily_table_path(store: TableStore) -> str:
-    return f"{store.root}/stream/daily_energy"
+def _daily_table(spark: SparkSession, store: TableStore) -> DayTable:
+    return DayTable(spark, f"{store.root}/stream/daily_energy", DAILY_TOTALS_SCHEMA)
 
 
 def read_daily(spark: SparkSession, store: TableStore) -> DataFrame:
     """The daily totals a stream maintains."""
-    return _read_partitioned(spark, daily_table_path(store), DAILY_TOTALS_SCHEMA, MONTH,
-                             T.StringType()).drop(MONTH)
-
-
-PARTIALS_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("energy_count", T.LongType()),
-    T.StructField("energy_sum", T.DoubleType()),
-    T.StructField("energy_min", T.DoubleType()),
-    T.StructField("energy_max", T.DoubleType()),
-    T.StructField(MONTH, T.StringType()),
-    T.StructField("batch", T.LongType()),
-])
+    return _daily_table(spark, store).read()
 
 
 def daily_energy_stream(spark: SparkSession, landing: str, store: TableStore,
-                        checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Maintains daily totals per meter; late readings update their day's row.
-
-    Each batch is reduced to partial totals per meter-day, kept in a log partitioned by
-    month and batch id (a replay overwrites its own part). The months a batch touches
-    are then re-totalled from the log and only those months of the table are rewritten.
-    """
-    log = f"{store.root}/stream/daily_partials"
-    path = daily_table_path(store)
+                        checkpoint: str, files_per_batch: int | None = None
+                        ) -> StreamingQuery:
+    """Maintains daily totals per meter; a batch's totals are added to those stored."""
+    table = _daily_table(spark, store)
+
+    def add(totals: DataFrame) -> DataFrame:
+        return (totals.groupBy("id", "day")
+                .agg(F.sum("energy_count").alias("energy_count"),
+                     F.sum("energy_sum").alias("energy_sum"),
+                     F.min("energy_min").alias("energy_min"),
+                     F.max("energy_max").alias("energy_max"))
+                .withColumn("energy_mean", F.col("energy_sum") / F.col("energy_count")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         v = F.col("val").cast("double")
-        part = (batch.groupBy("id", F.to_date("ts").alias("day"))
-                .agg(F.count(v).alias("energy_count"), F.sum(v).alias("energy_sum"),
-                     F.min(v).alias("energy_min"), F.max(v).alias("energy_max"))
-                .withColumn(MONTH, _month_of("day")))
-        (part.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, "batch")
-         .parquet(log))
-        months = _touched(part, MONTH)
-        if not months:
-            return
-        partials = (spark.read.schema(PARTIALS_SCHEMA).parquet(log)
-                    .where(F.col(MONTH).isin(months) & (F.col("batch") <= batch_id)))
-        merged = (partials.groupBy("id", "day", MONTH)
-                  .agg(F.sum("energy_count").cast("long").alias("energy_count"),
-                       F.sum("energy_sum").alias("energy_sum"),
-                       F.min("energy_min").alias("energy_min"),
-                       F.max("energy_max").alias("energy_max"))
-                  .withColumn("energy_mean", F.col("energy_sum") / F.col("energy_count")))
-        _swap_partitions(spark, merged, path, MONTH, f"{store.root}/stream/_staging/daily")
-
-    return (_source(spark, landing, READINGS_SCHEMA, files_per_batch).writeStream
-            .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+        totals = (batch.groupBy("id", F.to_date("ts").alias("day"))
+                  .agg(F.count(v).alias("energy_count"), F.sum(v).alias("energy_sum"),
+                       F.min(v).alias("energy_min"), F.max(v).alias("energy_max"))
+                  .withColumn("energy_mean", F.lit(None).cast("double")))
+        table.merge(totals, F.col("day"), batch_id, add)
+
+    return _maintain(_source(spark, landing, READINGS_SCHEMA, files_per_batch), checkpoint,
+                     write_batch)
