@@ -1,6 +1,11 @@
 """Hand-derived cases: a small fleet with known gaps, fills and midpoints."""
 
+import datetime as dt
+import random
+
+import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import readings, rows_of, t
@@ -155,3 +160,30 @@ def test_with_next_repeats_point_at_next_copy(spark):
     assert got == [(t("2013-01-01 10:00"), 1.0, t("2013-01-01 10:00"), 1.0),
                    (t("2013-01-01 10:00"), 1.0, t("2013-01-02 09:00"), 2.0),
                    (t("2013-01-02 09:00"), 2.0, None, None)]
+
+
+def test_gaps_of_a_meter_with_a_crowded_day(spark):
+    """Thousands of readings of one meter-day give the gaps of a plain window."""
+    rng = random.Random(12)
+    start = t("2013-01-01 00:00")
+    rows = [("HOT", start + dt.timedelta(seconds=rng.choice([0, 9 * 3600]) + rng.randrange(
+        8 * 3600)), rng.random()) for _ in range(5000)]
+    rows += [(f"M{i}", start + dt.timedelta(minutes=rng.randrange(4000)), rng.random())
+             for i in range(5) for _ in range(60)]
+    r = readings(spark, rows + rows[:50])
+    w = Window.partitionBy("id").orderBy("ts", "val")
+    plain = (r.withColumn("next_ts", F.lead("ts").over(w)).withColumn("next_val", F.lead("val").over(w))
+             .where("next_ts - ts > INTERVAL 30 MINUTES"))
+    got = gaps.find_gaps(r)
+    assert rows_of(got, "id", "ts", "next_ts", "val", "next_val") == \
+        rows_of(plain, "id", "ts", "next_ts", "val", "next_val")
+    numbers = [(x.id, x.ts) for x in sorted(got.collect(), key=lambda x: x.gap_id)]
+    assert numbers == sorted(numbers)
+
+
+def test_midpoints_are_exact_in_double(spark):
+    steps = readings(spark, [("M", "2013-01-01 00:00:00", 0.1), ("M", "2013-01-01 01:00:00", 0.7)])
+    found = series.halfhourly_of(with_next(steps.withColumn("val", F.col("val").cast("double"))))
+    middle = [x.val for x in found.collect() if x.ts == t("2013-01-01 00:30")]
+    float32 = [float(np.float32(v)) for v in (0.1, 0.7)]
+    assert abs(middle[0] - sum(float32) / 2) < 1e-12

@@ -98,6 +98,40 @@ def test_normalized_layout_rerun_and_quarantine(spark, scratch):
     assert rules == ["key_conflict", "name_length"]
 
 
+def test_changed_values_are_quarantined_once(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    for value in (1.0, 2.0, 2.0):
+        r = readings(spark, [("MAC000002", "2013-01-01 00:00:00", value)])
+        assert [x.val for x in loading.load_normalized_layout(r, store).collect()] == [1.0]
+    assert rows_of(store.read("core", "quarantine")) == [
+        ("key_conflict", "MAC000002", t("2013-01-01 00:00"), 2.0)]
+
+
+def raw_lines(spark, rows):
+    """Made-up lines of one or more files."""
+    return spark.createDataFrame(
+        [(f, k + 2, "M1", ts, e) for k, (f, ts, e) in enumerate(rows)],
+        "source_file string, line_no long, lclid string, tstp string, energy string")
+
+
+def test_rerun_empties_a_year_without_rows(spark, scratch):
+    out = os.path.join(scratch, "out")
+    first = [("a.csv", "2012-03-01 00:00:00", "1"), ("a.csv", "2013-03-01 00:00:00", "2")]
+    assert loading.ingest_halfhourly(raw_lines(spark, first), out).count() == 2
+    again = loading.ingest_halfhourly(raw_lines(spark, first[1:]), out)
+    assert rows_of(again, "val", "year") == [(2.0, 2013)]
+    only = loading.ingest_halfhourly(raw_lines(spark, first[:1]), out, years=[2012])
+    assert rows_of(only, "val", "year") == [(1.0, 2012), (2.0, 2013)]
+
+
+def test_a_run_with_only_rejected_files_gives_no_rows(spark, scratch):
+    out = os.path.join(scratch, "out")
+    bad = raw_lines(spark, [("a.csv", "2012-03-01 00:00:00", "oops"),
+                            ("a.csv", "2012-03-01 00:30:00", "1")])
+    assert loading.ingest_halfhourly(bad, out).collect() == []
+    assert rows_of(spark.read.parquet(f"{out}/rejected_files")) == [("a.csv", 2, "oops")]
+
+
 def test_insert_new_devices_keeps_existing_rows(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     store.replace("core", "devices",

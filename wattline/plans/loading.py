@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wattline.operators.devices import derive_devices, to_measurements
+from wattline.functions import device_uuid
+from wattline.operators.devices import derive_devices
 from wattline.plans.concurrent import run_together
-from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files, \
-    validate_lines
+from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files
 from wattline.sources.store import READINGS_SCHEMA, TableStore, check_schema, \
     checkpointed, truncate_tables
 
@@ -18,20 +19,34 @@ ROW_GROUP_ROWS = 1_000_000
 MAX_NAME_LENGTH = 255
 
 
-def write_yearly_parquet(readings: DataFrame, path: str,
+def _files_of_year(spark: SparkSession, path: str, year: int) -> set[str]:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/year={year}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+
+def write_yearly_parquet(readings: DataFrame, path: str, years: Sequence[int] = (),
                          row_group_rows: int = ROW_GROUP_ROWS) -> None:
     """zstd Parquet partitioned by ``year``; rewriting a year replaces only that year.
 
+    Each of ``years`` is replaced even if ``readings`` has no row of it: then it ends empty.
+
     Range partitioning on ``(year, id, ts)`` spreads a year over many tasks (a hot meter
     too) and gives each file a narrow id range, so row-group statistics prune meter
     lookups.
     """
+    spark = readings.sparkSession
+    before = {y: _files_of_year(spark, path, y) for y in years}
     (readings.repartitionByRange("year", "id", "ts").sortWithinPartitions("year", "id", "ts")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd")
      .option("parquet.block.row.count.limit", str(int(row_group_rows)))
      .partitionBy("year").parquet(path))
+    for year, files in before.items():
+        if files and files == _files_of_year(spark, path, year):
+            (readings.where("false").drop("year").coalesce(1)
+             .write.mode("overwrite").parquet(f"{path}/year={year}"))
 
 
 def read_yearly_parquet(spark: SparkSession, path: str,
@@ -47,19 +62,17 @@ def ingest_halfhourly(lines: DataFrame, out_path: str,
                       years: Sequence[int] = STUDY_YEARS) -> DataFrame:
     """Cleans text lines into yearly Parquet at ``out_path/readings``.
 
-    Rejected files with their first offending line go to ``out_path/rejected_files`` and
-    every dropped or rejected line with its reasons to ``out_path/quarantine``. Returns the
-    written readings.
+    Rejected files with their first offending line go to ``out_path/rejected_files``;
+    ``validate_lines`` reports every single line. A rerun replaces all of ``years``. Returns
+    the written readings.
     """
-    readings = clean_readings(lines, years)
-    run_together(
-        lambda: write_yearly_parquet(readings, f"{out_path}/readings"),
-        lambda: rejected_files(lines).write.mode("overwrite").option("compression", "zstd")
-        .parquet(f"{out_path}/rejected_files"),
-        lambda: validate_lines(lines, years).write.mode("overwrite")
-        .option("compression", "zstd").parquet(f"{out_path}/quarantine"))
-    out = lines.sparkSession.read.parquet(f"{out_path}/readings")
-    return out.select("id", "ts", "val", F.col("year").cast("int").alias("year"))
+    spark = lines.sparkSession
+    (rejected_files(lines).write.mode("overwrite").option("compression", "zstd")
+     .parquet(f"{out_path}/rejected_files"))
+    rejected = spark.read.schema("source_file string").parquet(f"{out_path}/rejected_files")
+    write_yearly_parquet(clean_readings(lines, years, rejected), f"{out_path}/readings", years)
+    schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+    return spark.read.schema(schema).parquet(f"{out_path}/readings")
 
 
 def write_daily_parquet(daily: DataFrame, path: str) -> None:
@@ -113,9 +126,10 @@ def split_for_normalized_load(readings: DataFrame) -> tuple[DataFrame, DataFrame
 def load_normalized_layout(readings: DataFrame, store: TableStore) -> DataFrame:
     """Loads a batch into the device dimension and the measurement facts.
 
-    Absent devices are inserted before their measurements and existing device rows win.
-    Measurements whose key is already stored are skipped, so a rerun adds nothing twice.
-    Rejected rows go to the quarantine table with the violated rule. Returns the
+    Absent devices are inserted before their measurements and existing device rows win. A
+    stored measurement stays; a new value for its key is quarantined as a ``key_conflict``,
+    and an equal one is skipped. Rejected rows go to the quarantine table with the violated
+    rule, unless an equal row is there already, so a rerun adds nothing twice. Returns the
     measurement table after the load.
     """
     batch = readings.select("id", "ts", "val")
@@ -128,8 +142,18 @@ def load_normalized_layout(readings: DataFrame, store: TableStore) -> DataFrame:
         lambda: store.append("core", "devices", fresh_devices, sort_within=["id"]),
         lambda: split_for_normalized_load(batch))
 
-    stored = store.read("core", "measurements").select("device_id", "ts")
-    fresh = to_measurements(accepted).join(stored, ["device_id", "ts"], "left_anti")
+    stored = store.read("core", "measurements").select(
+        "device_id", "ts", F.col("val").alias("_stored"), F.lit(True).alias("_known"))
+    keyed = accepted.withColumn("device_id", device_uuid("id")).join(
+        stored, ["device_id", "ts"], "left")
+    fresh = keyed.where("_known IS NULL").select("device_id", "ts", "val")
+    changed = keyed.where("_known AND NOT val <=> _stored").select(
+        F.lit("key_conflict").alias("rule"), "id", "ts", "val")
+    held = store.read("core", "quarantine").alias("h")
+    # Both outputs are settled before either table grows.
+    quarantined = checkpointed(quarantined.unionByName(changed).alias("q").join(
+        held, F.expr("q.rule = h.rule AND q.id <=> h.id AND q.ts <=> h.ts AND q.val <=> h.val"),
+        "left_anti"))
     run_together(
         lambda: store.append("core", "measurements",
                              fresh.repartitionByRange("device_id", "ts"),

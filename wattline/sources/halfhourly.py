@@ -99,14 +99,16 @@ def rejected_files(lines: DataFrame) -> DataFrame:
                     F.col("_first.energy").alias("energy")))
 
 
-def clean_readings(lines: DataFrame, years: Sequence[int] = STUDY_YEARS) -> DataFrame:
+def clean_readings(lines: DataFrame, years: Sequence[int] = STUDY_YEARS,
+                   rejected: DataFrame | None = None) -> DataFrame:
     """Typed readings ``id, ts, val, year`` of the accepted files.
 
-    Rejected files are found by an aggregation to one row per file and removed with an
-    anti join; the file list is as small as the number of input files.
+    ``rejected`` lists the files to leave out (``source_file``); by default they are found
+    first. From a stored list Spark knows the size and broadcasts it if it is small.
     """
-    rejected = bad_lines(lines).select("source_file").distinct()
-    p = parsed(lines.join(rejected, "source_file", "left_anti"))
+    if rejected is None:
+        rejected = bad_lines(lines).select("source_file").distinct()
+    p = parsed(lines.join(rejected.select("source_file"), "source_file", "left_anti"))
     return (p.where(F.col("_val").isNotNull()
                     & F.minute("_ts").isin(0, 30)
                     & F.year("_ts").isin(*[int(y) for y in years]))
