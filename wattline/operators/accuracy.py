@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import epoch_micros, floor_hour
 from wattline.functions.columns import col_of
+from wattline.operators.neighbours import numbered
 
 
 def calendar_key(ts: str | Column) -> Column:
@@ -173,6 +174,71 @@ def fill_error_holdout(readings: DataFrame, folds: int = 5) -> DataFrame:
         F.when(F.col("actual_kwh") != 0, diff / F.col("actual_kwh")).alias("relative_error"))
 
 
+def anomaly_days(readings: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Per meter, the days whose deviation from the scaled profile is far from its usual one.
+
+    The score of a day is its distance from the meter's median deviation, in units of the
+    meter's median absolute deviation, scaled to match standard deviations of a normal
+    spread. Days beyond ``limit`` are listed, ranked by size of score, then by day. Meters
+    that hardly vary give no rows.
+    """
+    by_meter = Window.partitionBy("id")
+    days = profile_deviation_by_day(readings).select(
+        "id", F.col("date").alias("day"), F.col("actual_kwh").alias("actual"),
+        F.col("expected_kwh").alias("expected"), F.col("deviation_kwh").alias("deviation"))
+    apart = F.col("deviation") - F.col("m")
+    far = (days.withColumn("m", F.median("deviation").over(by_meter))
+           .withColumn("mad", F.median(F.abs(apart)).over(by_meter))
+           .where("mad >= 1e-9").withColumn("score", F.lit(0.6745) * apart / F.col("mad"))
+           .where(F.abs("score") > limit))
+    rank = F.row_number().over(by_meter.orderBy(F.desc(F.abs("score")), "day"))
+    return far.select("id", "day", "actual", "expected", "deviation", "score",
+                      rank.alias("rank"))
+
+
+def fit_by_month(readings: DataFrame, folds: int = 5) -> DataFrame:
+    """Per calendar month: the error of profile fills on real whole-hour readings.
+
+    Whole days of a meter are hidden together, in a fold given by the day and the meter's
+    number, and filled from a profile and factors of the other folds. Columns: ``month,
+    n_hidden, n_filled, bias, rmse, relative_error`` (sum of absolute errors over the sum of
+    absolute readings), all errors over the filled readings.
+
+    The profile is bounded by the calendar and broadcast. A meter's factors meet its single
+    readings, in a join that Spark can split where a meter is hot.
+    """
+    r = _values(readings)
+    meters = numbered(r.select("id").distinct(), ["id"], "number")
+    day = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
+    r = r.join(meters, "id").withColumn("fold", F.pmod(day + F.col("number"), F.lit(folds)))
+
+    def rest(part: Window, whole: Window) -> Column:
+        """The mean over ``whole`` without ``part``; null if nothing is left."""
+        n = F.sum("n").over(whole) - F.sum("n").over(part)
+        return F.when(n > 0, (F.sum("s").over(whole) - F.sum("s").over(part)) / n)
+
+    sums = [F.sum("v").alias("s"), F.count("v").alias("n")]
+    by_fold, everything = Window.partitionBy("fold"), Window.partitionBy()
+    profile = r.groupBy("cal", "fold").agg(*sums).select(
+        "cal", "fold", rest(Window.partitionBy("cal", "fold"), Window.partitionBy("cal"))
+        .alias("p"), rest(by_fold, everything).alias("g"))
+    means = r.groupBy("id", "fold").agg(*sums).select(
+        "id", "fold", rest(Window.partitionBy("id", "fold"), Window.partitionBy("id"))
+        .alias("mean"))
+    hidden = (r.where(F.col("ts") == floor_hour("ts"))
+              .join(F.broadcast(profile), ["cal", "fold"]).join(means, ["id", "fold"]))
+    fill = F.when(F.col("g") != 0, F.col("p") * F.col("mean") / F.col("g"))
+    error = F.col("fill") - F.col("v")
+    totals = (hidden.withColumn("fill", fill).groupBy(F.month("ts").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_hidden"), F.count("fill").alias("n_filled"),
+                   F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                   F.sum(F.abs(error)).alias("off"),
+                   F.sum(F.when(F.col("fill").isNotNull(), F.abs("v"))).alias("size")))
+    return totals.select("month", "n_hidden", "n_filled", "bias", "rmse",
+                         F.when(F.col("size") != 0, F.col("off") / F.col("size"))
+                         .alias("relative_error"))
+
+
 # Reference SQL for the daily deviation, over a view ``meter_readings``.
 PROFILE_DEVIATION_BY_DAY_SQL = """
 WITH r AS (SELECT id, ts, val::DOUBLE AS v FROM meter_readings WHERE val IS NOT NULL),

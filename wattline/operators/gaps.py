@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import at_time, day_start, epoch_micros, floor_hour, hours, \
     minutes, seconds_between
-from wattline.sources.store import checkpointed
+from wattline.operators.neighbours import numbered
 
 GAP_COLUMNS = ("id", "gap_id", "ts", "next_ts", "val", "next_val")
 
@@ -52,22 +52,9 @@ def gap_pairs(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
 
 
 def number_gaps(gaps: DataFrame) -> DataFrame:
-    """Adds ``gap_id``: dense from 0 over all gaps in (id, ts) order.
-
-    The gaps are dealt out in ranges, sorted and checkpointed. A gap's number is its place in
-    its partition plus the rows of the partitions before it, so the only step in one task
-    reads one row for each partition.
-    """
-    ranges = checkpointed(gaps.repartitionByRange("id", "ts").sortWithinPartitions("id", "ts"))
-    placed = ranges.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-                           .alias("_place"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (placed.join(F.broadcast(offsets), "_part")
-            .select("id", (F.col("_offset") + F.col("_place")).alias("gap_id"),
-                    *[c for c in gaps.columns if c != "id"]))
+    """Adds ``gap_id``: dense from 0 over all gaps in (id, ts) order."""
+    return numbered(gaps, ["id", "ts"], "gap_id").select(
+        "id", "gap_id", *[c for c in gaps.columns if c != "id"])
 
 
 def find_gaps(readings: DataFrame, step_minutes: int = 30) -> DataFrame:

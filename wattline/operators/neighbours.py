@@ -15,9 +15,13 @@ The full data is shuffled once; the summary and sentinels are small and keyed by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.sources.store import checkpointed
+
 DAY = "_day"
 _SENTINEL = "_sentinel"
 
@@ -60,3 +64,22 @@ def with_next(df: DataFrame, key: str = "id", ts: str = "ts", val: str = "val",
            .where(~F.col(_SENTINEL))
            .drop(_SENTINEL))
     return out if keep_day else out.drop(DAY)
+
+
+def numbered(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Adds ``name``: the place of each row, from 0, in the order of ``keys`` over the table.
+
+    The rows are dealt out in ranges, sorted and checkpointed. A row's number is its place in
+    its partition plus the rows of the partitions before it, so the only step in one task
+    reads one row for each partition.
+    """
+    ranges = checkpointed(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+    placed = ranges.select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+                           .alias("_place"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_place"))
+            .drop("_part", "_place", "_offset"))

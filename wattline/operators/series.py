@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions import minutes
+from wattline.functions import floor_half_hour, minutes
 from wattline.operators.neighbours import DAY, day_partitioned, with_next
 
 SERIES_COLUMNS = ("id", "ts", "val", "loaded_at", "is_synthetic")
@@ -157,9 +157,38 @@ def superseded_fills(series: DataFrame) -> DataFrame:
                     F.col("_w.loaded_at").alias("real_loaded_at")))
 
 
-def ordered_series(series: DataFrame) -> DataFrame:
-    """Rows in ascending ``(id, ts)`` order; meant as a plan's last step."""
-    return series.orderBy("id", "ts")
+def write_ordered(series: DataFrame, path: str) -> DataFrame:
+    """Writes every meter's 30-minute series to ``path`` and returns it, by meter and time.
+
+    Each file holds the next range of ``(id, ts)``, so a consumer that reads the files by
+    name gets the rows in order.
+    """
+    halfhourly_series(series).orderBy("id", "ts").write.option("compression", "zstd").parquet(path)
+    return series.sparkSession.read.parquet(path).orderBy("id", "ts")
+
+
+def monthly_consumption(series: DataFrame) -> DataFrame:
+    """Per meter and month: energy, how much of it is estimated, and half hours without a row.
+
+    Estimated are synthetic rows and midpoints of hour-long steps. ``missing`` counts the
+    half hours of the whole month, also where a meter starts or ends in it.
+    """
+    neighbours = with_next(_compacted(series).select("id", "ts", "val", "is_synthetic", DAY))
+    own = F.struct("ts", "val", F.col("is_synthetic").alias("estimated"))
+    mid = F.when(_is_hour_step(), F.struct(
+        (F.col("ts") + minutes(30)).alias("ts"),
+        ((F.col("val") + F.col("next_val")) / 2).alias("val"), F.lit(True).alias("estimated")))
+    rows = neighbours.select("id", F.inline(F.filter(F.array(own, mid), lambda x: x.isNotNull())))
+    per_half_hour = rows.groupBy("id", floor_half_hour("ts").alias("slot")).agg(
+        F.sum("val").alias("kwh"), F.sum(F.when(F.col("estimated"), F.col("val"))).alias("part"))
+    month = F.trunc(F.to_date("slot"), "month")
+    totals = per_half_hour.groupBy("id", month.alias("month")).agg(
+        F.sum("kwh").alias("kwh"), F.coalesce(F.sum("part"), F.lit(0.0)).alias("estimated_kwh"),
+        F.count(F.lit(1)).alias("n"))
+    return totals.select(
+        "id", "month", "kwh", "estimated_kwh",
+        F.when(F.col("kwh") != 0, F.col("estimated_kwh") / F.col("kwh")).alias("estimated_share"),
+        (F.dayofmonth(F.last_day("month")) * 48 - F.col("n")).alias("missing"))
 
 
 def meter_series(readings: DataFrame, meter_id: str) -> DataFrame:

@@ -406,3 +406,29 @@ def store_storage_report(spark, tables_dir, run_time=DEFAULT_RUN_TIME):
     loading.load_store_readings(r, store)
     model_build.build_gap_filled_series(r, store, run_time)
     return reports.storage_report(footers.store_parts(spark, store), name_patterns=("",))
+
+
+def reconcile_layouts(spark, tables_dir):
+    """Loads the readings into both layouts and accounts for every row."""
+    store = new_store(spark, "reconcile_layouts")
+    loading.load_store_readings(readings(spark, tables_dir), store)
+    loading.load_normalized_layout(readings(spark, tables_dir), store)
+    return loading.reconcile_layouts(store)
+
+
+def export_ordered_series(spark, tables_dir):
+    """Every meter's 30-minute series, written in one order by meter and time."""
+    return series.write_ordered(stored_series(spark, tables_dir),
+                                new_run_folder(spark, "export_ordered_series"))
+
+
+def monthly_consumption(spark, tables_dir):
+    return series.monthly_consumption(stored_series(spark, tables_dir))
+
+
+def meter_anomaly_days(spark, tables_dir):
+    return accuracy.anomaly_days(readings(spark, tables_dir))
+
+
+def profile_fit_by_month(spark, tables_dir):
+    return accuracy.fit_by_month(readings(spark, tables_dir))

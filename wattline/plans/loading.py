@@ -169,3 +169,27 @@ def insert_new_devices(readings: DataFrame, store: TableStore) -> DataFrame:
                                                        "left_anti")
     store.append("core", "devices", fresh, sort_within=["id"])
     return store.read("core", "devices")
+
+
+def reconcile_layouts(store: TableStore) -> DataFrame:
+    """Per meter: where each row of the raw table went in the normalized layout.
+
+    ``raw_rows`` is the sum of ``written`` (measurements), ``repeated`` (further copies of
+    these), ``conflicting`` (rejected for different values at one time) and ``too_long``
+    (rejected for the length of the name). Both layouts must hold one load of the same rows.
+    """
+    energy = F.sum(F.col("val").cast("double"))
+    raw = store.read("raw", "readings").groupBy("id").agg(
+        F.count(F.lit(1)).alias("raw_rows"), energy.alias("raw_kwh"))
+    facts = store.read("core", "measurements").groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("written"), energy.alias("written_kwh"))
+    rejected = store.read("core", "quarantine").groupBy("id").agg(
+        F.count_if(F.col("rule") == "key_conflict").alias("conflicting"),
+        F.count_if(F.col("rule") == "name_length").alias("too_long"))
+    joined = (raw.withColumn("device_id", device_uuid("id")).join(facts, "device_id", "left")
+              .join(rejected, "id", "left").na.fill(0, ["written", "conflicting", "too_long"])
+              .na.fill(0.0, ["written_kwh"]))
+    return joined.select(
+        "id", "raw_rows", "written",
+        F.expr("raw_rows - written - conflicting - too_long").alias("repeated"),
+        "conflicting", "too_long", "raw_kwh", "written_kwh")
