@@ -45,6 +45,18 @@ def test_csv_ingest_rules(spark, scratch):
     assert rows_of(rejected, "source_file", "energy") == [("block_2.csv", "oops")]
 
 
+def test_bad_csv_lines_carry_their_line_numbers(spark, scratch):
+    """Made-up files; one has a line break and doubled quotes inside a field."""
+    src = os.path.join(scratch, "csv")
+    write_csv(src, "a.csv", ["M1,2013-06-03 13:30:00,1", 'M1,"x\ny",oops', "M1,t, - ",
+                             'M1,t,"0,096"', "M1,t,Null", "M1,t,", 'M1,t,"say ""hi"""'])
+    write_csv(src, "b.csv", ["M1,2013-06-03 13:30:00,1"])
+    write_csv(src, "c d.csv", ["M1,t,null"])
+    found = halfhourly.find_bad_csv_lines(spark, src)
+    assert rows_of(found) == [("a.csv", 3, "oops"), ("a.csv", 4, " - "), ("a.csv", 5, "0,096"),
+                              ("a.csv", 8, 'say "hi"'), ("c d.csv", 2, "null")]
+
+
 def test_rerunning_a_year_replaces_only_that_year(spark, scratch):
     path = os.path.join(scratch, "yearly")
     r = readings(spark, [("M", "2012-01-01 00:00:00", 1.0), ("M", "2013-01-01 00:00:00", 2.0)])

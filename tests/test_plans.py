@@ -26,7 +26,7 @@ def test_windows_over_readings_are_partitioned(spark, sf0001):
     text = plan_text(jobs.with_next(spark, sf0001))
     for line in text.split("\n"):
         if "Window [lead(" in line:
-            assert "_day" in line
+            assert "_block" in line
     assert "SinglePartition" not in text
 
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import rows_of
+from helpers import readings, rows_of, t
 from wattline.operators import gaps, profile, series
-from wattline.operators.neighbours import with_next
+from wattline.operators.neighbours import block_partitioned, with_next
 
 
 def random_readings(spark, seed, n=3000):
@@ -90,3 +90,25 @@ def test_on_grid_complete_series_steps_are_half_hours(spark):
     steps = with_next(hh).where("next_ts is not null").select(
         (F.col("next_ts") - F.col("ts")).alias("d")).distinct().collect()
     assert [r.d for r in steps] == [dt.timedelta(minutes=30)]
+
+
+def test_next_rows_of_a_crowded_day_are_spread(spark):
+    """Most rows lie on one day of one meter: several tasks share them, nothing changes."""
+    rng = random.Random(31)
+    start = t("2013-05-01 00:00")
+    rows = [("HOT", start + dt.timedelta(seconds=rng.randrange(86_400)), float(k % 7))
+            for k in range(4000)]
+    rows += [(f"M{k % 3}", start + dt.timedelta(hours=rng.randrange(900)), 1.0) for k in range(90)]
+    r = readings(spark, rows + rows[:20])
+    w = Window.partitionBy("id").orderBy("ts", "val")
+    plain = r.withColumn("next_ts", F.lead("ts").over(w)).withColumn("next_val", F.lead("val").over(w))
+    got = with_next(r)
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.select(got.columns).collect()))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # joins small partitions
+    spark.conf.set(merging, "false")
+    try:
+        spread = (block_partitioned(r.where("id = 'HOT'"))
+                  .groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.unset(merging)
+    assert len(spread) >= 3 and max(x["count"] for x in spread) < 3000

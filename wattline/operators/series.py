@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import floor_half_hour, minutes
-from wattline.operators.neighbours import DAY, day_partitioned, with_next
+from wattline.operators.neighbours import BLOCK, block_partitioned, with_next
 
 SERIES_COLUMNS = ("id", "ts", "val", "loaded_at", "is_synthetic")
 
@@ -49,11 +49,11 @@ def build_timeseries(readings: DataFrame, fills: DataFrame,
 
 
 def _compacted(series: DataFrame) -> DataFrame:
-    """Compacted rows, still carrying ``_day`` and partitioned by ``(id, _day)``."""
-    part = day_partitioned(series.select(*SERIES_COLUMNS))
-    # (id, _day, ts) is the key (id, ts): _day is a function of ts. Keeping _day in the
-    # window key lets the (id, _day) partitioning serve this window and later ones.
-    w = Window.partitionBy("id", DAY, "ts").orderBy(
+    """Compacted rows, still carrying ``_block`` and partitioned by ``(id, _block)``."""
+    part = block_partitioned(series.select(*SERIES_COLUMNS))
+    # (id, _block, ts) is the key (id, ts): _block is a function of ts. Keeping _block in the
+    # window key lets the (id, _block) partitioning serve this window and later ones.
+    w = Window.partitionBy("id", BLOCK, "ts").orderBy(
         F.col("loaded_at").desc(), F.col("is_synthetic").asc(), F.col("val").desc())
     return (part.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn")
@@ -69,7 +69,7 @@ def compact_timeseries(series: DataFrame) -> DataFrame:
 def compacted_neighbours(series: DataFrame) -> DataFrame:
     """The compacted series with each row's next time and value (``next_ts``,
     ``next_val``); one shuffle of the table serves both steps."""
-    return with_next(_compacted(series).select("id", "ts", "val", DAY), keep_day=False)
+    return with_next(_compacted(series).select("id", "ts", "val", BLOCK), keep_block=False)
 
 
 def _is_hour_step() -> Column:
@@ -173,7 +173,7 @@ def monthly_consumption(series: DataFrame) -> DataFrame:
     Estimated are synthetic rows and midpoints of hour-long steps. ``missing`` counts the
     half hours of the whole month, also where a meter starts or ends in it.
     """
-    neighbours = with_next(_compacted(series).select("id", "ts", "val", "is_synthetic", DAY))
+    neighbours = with_next(_compacted(series).select("id", "ts", "val", "is_synthetic", BLOCK))
     own = F.struct("ts", "val", F.col("is_synthetic").alias("estimated"))
     mid = F.when(_is_hour_step(), F.struct(
         (F.col("ts") + minutes(30)).alias("ts"),

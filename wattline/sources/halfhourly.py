@@ -8,9 +8,10 @@ is present, the minute is 0 or 30 (seconds are not tested) and the year is a stu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,11 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
+def _file_name() -> Column:
+    """The name of the file that a row comes from, without the escapes of its URL."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_halfhourly_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """CSV files with header ``LCLid,tstp,energy(kWh/hh)`` as text lines.
 
@@ -46,7 +52,7 @@ def read_halfhourly_lines(spark: SparkSession, paths: str | Sequence[str]) -> Da
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(paths))
     return df.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("source_file"),
+        _file_name().alias("source_file"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("LCLid").alias("lclid"), "tstp",
         F.col("`energy(kWh/hh)`").alias("energy"))
@@ -116,6 +122,34 @@ def clean_readings(lines: DataFrame, years: Sequence[int] = STUDY_YEARS,
                     F.col("_val").alias("val"), F.year("_ts").alias("year")))
 
 
+def find_bad_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines of CSV files that make ingest reject their file: ``source_file, line_no, energy``.
+
+    The header is line 1, and a line break inside quotes starts no new line. Files are read
+    whole, one task each, and streamed: a task holds a count and the bad lines of one batch.
+    """
+    lines = (spark.read.schema(CSV_SCHEMA).option("header", True).option("multiLine", True)
+             .option("escape", '"').csv(paths)
+             .select(_file_name().alias("source_file"),
+                     F.col("`energy(kWh/hh)`").alias("energy")))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, before = None, 1
+        for batch in batches:
+            names = batch.column("source_file").to_pylist()
+            places = []
+            for name in names:
+                file, before = name, before + 1 if name == file else 2
+                places.append(before)
+            bad = batch.column("bad")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("source_file").filter(bad), pa.array(places, pa.int64()).filter(bad),
+                 batch.column("energy").filter(bad)], ["source_file", "line_no", "energy"])
+
+    return lines.withColumn("bad", energy_is_bad("energy")).mapInArrow(
+        number, "source_file string, line_no long, energy string")
+
+
 VALIDATION_REASONS = ("bad_time", "bad_energy", "null_energy", "off_grid", "out_of_years",
                       "repeated_line")
 
