@@ -41,3 +41,7 @@ def test_accuracy_reports_read_twice_and_join_only_the_profile(spark, sf0001):
         assert text.count("FileScan parquet") == 2, job.__name__
         assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_profile_reads_the_readings_once(spark, sf0001):
+    assert plan_text(jobs.standard_load_profile(spark, sf0001)).count("FileScan parquet") == 1

@@ -6,7 +6,7 @@ partial aggregate, never a task of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import exact_mean
@@ -60,23 +60,30 @@ def calendar_hour_means(readings: DataFrame) -> DataFrame:
 
 
 def standard_load_profile(readings: DataFrame) -> DataFrame:
-    """The calendar-hour means placed at that hour in every observed year.
+    """The calendar-hour means placed at that hour in every observed year: ``dt, ts, val``.
 
-    Aggregating before the cross join keeps it at most 8,784 calendar hours times the
-    number of years, both bounded by the calendar, so the years side is broadcast.
-    29 February is skipped in non-leap years; hours nobody observed are absent.
+    One pass over the readings: sums per hour of each year give both the means and the
+    years. All that follows is bounded by the calendar. 29 February is skipped in non-leap
+    years; hours nobody observed are absent.
     """
-    return project_onto_years(calendar_hour_means(readings), observed_years(readings))
+    hours = readings.groupBy(
+        F.year("ts").alias("year"), F.month("ts").alias("month"), F.dayofmonth("ts").alias("day"),
+        F.hour("ts").alias("hour")).agg(F.sum("val").alias("s"), F.count("val").alias("n"))
+    means = hours.groupBy("month", "day", "hour").agg(
+        (F.sum("s").cast("double") / F.sum("n")).alias("val"),
+        F.sort_array(F.collect_set("year")).alias("own"))
+    everything = Window.partitionBy()
+    return project_onto_years(means.withColumn(
+        "years", F.array_distinct(F.flatten(F.collect_set("own").over(everything)))))
 
 
-def project_onto_years(calendar_means: DataFrame, years: DataFrame) -> DataFrame:
-    """Repeats each (month, day, hour) mean in every year: ``dt, ts, val``.
+def project_onto_years(calendar_means: DataFrame) -> DataFrame:
+    """Repeats each (month, day, hour) mean in every one of its ``years``: ``dt, ts, val``.
 
-    A cross join with the broadcast list of years; dates a year does not have
-    (29 February of a non-leap year) are dropped.
+    Dates a year does not have (29 February of a non-leap year) are dropped.
     """
     ts = F.expr("try_make_timestamp_ntz(year, month, day, hour, 0, 0)")
-    return (calendar_means.crossJoin(F.broadcast(years.select("year")))
+    return (calendar_means.select("*", F.explode("years").alias("year"))
             .select(ts.alias("ts"), "val")
             .where(F.col("ts").isNotNull())
             .select(F.to_date("ts").alias("dt"), "ts", "val"))
