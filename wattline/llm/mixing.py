@@ -6,16 +6,20 @@ slot floor(i / w) and must be placed by slot ceil((i + 1) / w); among the blocks
 start, the one with the earliest deadline goes first. All deadlines can then be met, so at
 every point of the stream each source is within one block of its exact share.
 
-The schedule repeats itself after ``period`` slots, in which each source has a whole number
-of blocks. Only one period is worked out; every block's slot follows from it by arithmetic
-on the executors. When a source runs out, the rest share the stream by their weights from
-that slot on. No document is dropped or repeated.
+Weights are taken exactly, as fractions. The schedule repeats itself after as many slots as
+their common denominator, and only one such period is worked out, or less of it if a source
+runs out before; every block's slot follows by arithmetic on the executors. When a source
+runs out, the rest share the stream by their weights from that slot on. No document is
+dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -24,45 +28,43 @@ from pyspark.sql import functions as F
 BUCKET_ROWS = 500
 BUCKETS_TOGETHER = 4096
 
-PLAN_SCHEMA = "lane string, first long, blocks long, base long, quota long, period long, " \
-    "slots array<long>"
+PLAN_SCHEMA = "lane string, first long, blocks long, base long, quota long, " \
+    "period long, releases array<long>, deadlines array<long>, slots array<long>"
 
 
-def quotas(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Whole blocks for each source in ``period`` slots, at least one, by largest remainder."""
-    total = sum(weights.values())
-    period = max(period, len(weights))
-    spare = period - len(weights)
-    exact = {s: max(w / total * period - 1, 0.0) for s, w in weights.items()}
-    scale = spare / sum(exact.values()) if sum(exact.values()) else 0.0
-    out = {s: 1 + int(x * scale) for s, x in exact.items()}
-    rest = period - sum(out.values())
-    order = sorted(exact, key=lambda s: (int(exact[s] * scale) - exact[s] * scale, s))
-    for k in range(rest):
-        out[order[k % len(order)]] += 1
-    return out
+def quotas(weights: Mapping[str, float]) -> dict[str, int]:
+    """The smallest whole numbers in the exact ratio of the weights, read as decimals."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    whole = math.lcm(*(x.denominator for x in exact.values()))
+    out = {s: int(x * whole) for s, x in exact.items()}
+    common = math.gcd(*out.values())
+    return {s: q // common for s, q in out.items()}
 
 
-def one_period(quota: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one period, earliest deadline first."""
+def one_period(quota: Mapping[str, int], left: Mapping[str, int]) -> dict[str, np.ndarray]:
+    """Release, deadline and slot of each source's blocks, earliest deadline first.
+
+    Ends after one period, or with the last block of the first source that runs out.
+    """
     period = sum(quota.values())
     waiting = [(0, s, 0) for s in sorted(quota)]
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in quota}
+    slots: dict[str, array] = {s: array("q") for s in quota}
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * period // quota[s]), s, i))
-        _, s, i = heapq.heappop(ready)
-        slots[s].append(slot)
+            release, s, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(i + 1) * period // quota[s]), s, i, release))
+        deadline, s, i, release = heapq.heappop(ready)
+        slots[s].extend((release, deadline, slot))
+        if i + 1 == left[s]:
+            break
         if i + 1 < quota[s]:
             heapq.heappush(waiting, ((i + 1) * period // quota[s], s, i + 1))
-    return slots
+    return {s: np.array(x, dtype=np.int64).reshape(-1, 3) for s, x in slots.items()}
 
 
-def plan_blocks(blocks: Mapping[str, int], weights: Mapping[str, float],
-                period: int) -> list[tuple]:
+def plan_blocks(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple]:
     """Rows of ``PLAN_SCHEMA``: where the blocks of each source go while no source runs out.
 
     Sources without a positive weight follow after all others, in equal shares.
@@ -71,17 +73,17 @@ def plan_blocks(blocks: Mapping[str, int], weights: Mapping[str, float],
     done = dict.fromkeys(left, 0)
     base, rows = 0, []
     while left:
-        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or \
-            dict.fromkeys(left, 1.0)
-        quota = quotas(active, period)
-        length = sum(quota.values())
-        slots = one_period(quota)
-        end = 1 + min((left[s] - 1) // q * length + slots[s][(left[s] - 1) % q]
-                      for s, q in quota.items())
+        quota = quotas({s: weights[s] for s in left if weights.get(s, 0) > 0} or
+                       dict.fromkeys(left, 1))
+        period = sum(quota.values())
+        slots = one_period(quota, left)
+        end = 1 + min((left[s] - 1) // q * period + int(slots[s][(left[s] - 1) % q, 2])
+                      for s, q in quota.items() if (left[s] - 1) % q < len(slots[s]))
         for s, q in quota.items():
-            placed = end // length * q + int(np.searchsorted(slots[s], end % length))
+            placed = end // period * q + int(np.searchsorted(slots[s][:, 2], end % period))
             if placed:
-                rows.append((s, done[s], placed, base, q, length, slots[s]))
+                rows.append((s, done[s], placed, base, min(q, placed), min(period, end),
+                             *slots[s].T.tolist()))
                 done[s] += placed
                 left[s] -= placed
         left = {s: n for s, n in left.items() if n}
@@ -116,35 +118,33 @@ def _ranked(rows: DataFrame, total: int) -> DataFrame:
 
 
 def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None,
-             block_rows: int = 32, period: int = 4096) -> DataFrame:
+             block_rows: int = 32) -> DataFrame:
     """Every row of ``docs`` as ``doc`` with its ``lane``, ``block``, ``release``,
     ``deadline``, ``slot`` and ``place`` in the block.
 
     ``weights`` gives each source's share of the stream; by default all are equal. A null
-    source counts as the empty name. Shares are rounded to whole blocks in ``period`` slots.
-    Only the number of rows of each source reaches the driver. Repeated rows are scheduled
-    one by one; an empty table gives an empty result.
+    source counts as the empty name. Only the number of rows of each source reaches the
+    driver; the plan it sends back is as long as the weights' common denominator, or as the
+    stream if that is shorter. Repeated rows are scheduled one by one; an empty table gives
+    an empty result.
     """
     rows = docs.select(F.struct("*").alias("doc"),
                        F.coalesce(docs["source"], F.lit("")).alias("lane"))
     counts = {r["lane"]: r["count"] for r in rows.groupBy("lane").count().collect()}
     share = dict.fromkeys(counts, 1.0) if weights is None else weights
     plan = docs.sparkSession.createDataFrame(
-        plan_blocks({s: -(-n // block_rows) for s, n in counts.items()}, share, period),
+        plan_blocks({s: -(-n // block_rows) for s, n in counts.items()}, share),
         PLAN_SCHEMA)
     placed = (_ranked(rows, sum(counts.values()))
               .withColumn("block", F.floor(F.col("rank") / block_rows))
               .withColumn("place", F.col("rank") % block_rows).alias("r")
               .join(F.broadcast(plan).alias("p"), F.expr(
                   "r.lane = p.lane AND block >= first AND block < first + blocks")))
-    nth = F.expr("block - first")
+    at = "base + (block - first) div quota * period + {}[cast((block - first) % quota AS int)]"
     return placed.select(
-        "doc", "r.lane", "block",
-        (F.col("base") + F.floor(nth * F.col("period") / F.col("quota"))).alias("release"),
-        (F.col("base") + F.ceil((nth + 1) * F.col("period") / F.col("quota"))).alias("deadline"),
-        F.expr("base + (block - first) div quota * period"
-               " + slots[cast((block - first) % quota AS int)]").alias("slot"),
-        "place")
+        "doc", "r.lane", "block", F.expr(at.format("releases")).alias("release"),
+        F.expr(at.format("deadlines")).alias("deadline"),
+        F.expr(at.format("slots")).alias("slot"), "place")
 
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None,
