@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.llm import jobs, mixing, pieces, quality, secrets, shingle_join
-from wattline.llm.tables import stored
+from wattline.llm.tables import stored, with_position
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document that is left."""
-    return pieces.encode(docs, jobs.piece_model_file())
+    """The token ids of every document that is left, and its ``position`` in the mixed stream.
+
+    Files may be read in any order; sorting by ``position`` gives back that of the stream.
+    """
+    return pieces.encode(with_position(docs), jobs.piece_model_file(), "position")
 
 
 STAGES = [

@@ -20,3 +20,14 @@ def test_stages_take_effect(spark, sf0001):
     encoded = corpus_pipeline.run(spark, sf0001)
     decoded = pieces.decode(encoded, piece_model_file()).collect()
     assert {r.doc_id: r.text for r in decoded} == {i: t or "" for i, t in texts.items()}
+
+
+def test_token_rows_keep_the_order_of_the_mixed_stream(spark, scratch):
+    """The last of several files is the largest, so a scan reads it first."""
+    rows = [(i, "word " * (1 + i // 300 * 400)) for i in range(1200)]
+    path = os.path.join(scratch, "mixed")
+    (spark.createDataFrame(rows, "doc_id long, text string")
+     .repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+     .write.option("maxRecordsPerFile", 200).parquet(path))
+    out = corpus_pipeline.encode_texts(spark, spark.read.parquet(path), "")
+    assert [r.doc_id for r in out.orderBy("position").collect()] == list(range(1200))

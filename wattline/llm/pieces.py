@@ -265,8 +265,9 @@ def _kind(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``tokens`` (ids of the whole text) and ``n_tokens`` for every document.
+def encode(docs: DataFrame, model_file: str, *keep: str) -> DataFrame:
+    """``doc_id``, ``tokens`` (ids of the whole text) and ``n_tokens`` for every document,
+    and its columns ``keep``.
 
     ``model_file`` is read once, on the driver. A null or empty text has no tokens. A text
     that holds the space mark itself decodes to one with a space there, as the marks can't
@@ -282,10 +283,13 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[texts.rows],
                      pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(tokens)),
-                     pa.array(np.diff(at).astype(np.int64))], ["doc_id", "tokens", "n_tokens"])
+                     pa.array(np.diff(at).astype(np.int64)),
+                     *[batch.column(c)[texts.rows] for c in keep]],
+                    ["doc_id", "tokens", "n_tokens", *keep])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        tokenize, f"doc_id {_kind(docs, 'doc_id')}, tokens array<int>, n_tokens long")
+    return docs.select("doc_id", "text", *keep).mapInArrow(tokenize, ", ".join(
+        [f"doc_id {_kind(docs, 'doc_id')}, tokens array<int>, n_tokens long",
+         *[f"{c} {_kind(docs, c)}" for c in keep]]))
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattline.sources.store import new_run_folder
 
@@ -16,3 +17,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_position(df: DataFrame, name: str = "position") -> DataFrame:
+    """Adds a whole number that grows in the order in which the rows of ``df`` were written.
+
+    ``df`` reads Parquet files that Spark wrote. A scan takes large files first, so the order
+    is that of the numbers in their names (task, then file of the task) and of the rows in
+    each. Positions are unique but not dense.
+    """
+    def number(pattern: str) -> Column:
+        return F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+
+    return df.withColumn(name, F.shiftleft(number(r"^part-(\d+)"), 42)
+                         + F.shiftleft(number(r"-c(\d+)\."), 32)
+                         + F.col("_metadata.row_index"))
