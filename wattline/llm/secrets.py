@@ -81,14 +81,48 @@ def _character_cost(value: str) -> float:
     return math.log10(max(size, 10))
 
 
-def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> float:
+class _Repeats:
+    """The cheapest run of copies of a unit of one length that ends at each place."""
+
+    def __init__(self, unit: int, cost: float) -> None:
+        self.unit, self.cost = unit, cost
+        self.same, self.starts = 0, {}
+
+    def end_at(self, j: int, value: str, best: list[float]) -> float:
+        """Must be called for every ``j`` in turn.
+
+        Of two starts, the later one stays ahead if it is no dearer to reach, and the earlier
+        one once it is ahead, as further copies add less and less. Others are forgotten.
+        """
+        unit = self.unit
+        if j <= unit or value[j - 1] != value[j - 1 - unit]:
+            if self.same:
+                self.same, self.starts = 0, {}
+            return math.inf
+        self.same += 1
+        if self.same < unit:
+            return math.inf
+        kept, cheapest = [], math.inf
+        new = j - 2 * unit
+        for start in [*(s for s in self.starts.get(j % unit, ()) if best[s] < best[new]), new]:
+            cost = best[start] + self.cost + math.log10((j - start) // unit)
+            if cost < cheapest:
+                kept.append(start)
+                cheapest = cost
+        self.starts[j % unit] = kept
+        return cheapest
+
+
+def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS),
+               limit: float = GUESS_LIMIT) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes.
 
     Spans multiply: a word costs its rank (twice that if it isn't all lower case, or holds
     digits or signs for letters), a date the days of 120 years, a repeat its unit's cost
     times the number of copies, a keyboard walk its start and turns, and any other character
     the whole alphabet in use. Each further span costs a factor of 2 for its place. The time
-    is linear in the length of ``value``; a run's state is carried, not searched anew.
+    is linear in the length of ``value``; a run's state is carried, not searched anew. Repeats
+    of units that alone cost more than ``limit`` are not looked for.
     """
     ranks, longest = _ranks(words)
     each = _character_cost(value)
@@ -100,6 +134,7 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
     for i in range(n):
         if value[i].isdigit() and (m := _DATE.match(value, i)):
             dates.setdefault(m.end(), []).append(i)
+    repeats = [_Repeats(u, u * each + two) for u in range(2, min(int(limit / each), n // 2) + 1)]
     same = walk = turns = 0
     for j in range(1, n + 1):
         cost = best[j - 1] + each
@@ -122,13 +157,8 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
             walk, turns = 1, 0
         if walk >= 4:
             cost = min(cost, best[j - walk] + math.log10(47 * walk) + turns * math.log10(6) + two)
-        for unit in (2, 3, 4):
-            copies = 1
-            while j - unit * (copies + 1) >= 0 and copies < 8 and \
-                    value[j - unit * (copies + 1):j - unit * copies] == value[j - unit:j]:
-                copies += 1
-                start = j - unit * copies
-                cost = min(cost, best[start] + unit * each + math.log10(copies) + two)
+        for repeat in repeats:
+            cost = min(cost, repeat.end_at(j, value, best))
         best[j] = cost
     return best[n]
 
@@ -165,7 +195,7 @@ def secret_spans(text: str, limit: float = GUESS_LIMIT) -> list[tuple[int, int,
         while k < len(found) and found[k][0] < end:
             k += 1
         if end - start >= 6 and not (k and ends[k - 1] > start) and \
-                guess_cost(m[group]) >= limit:
+                guess_cost(m[group], limit=limit) >= limit:
             extra.append((start, end, "guess"))
     return sorted(found + extra, key=lambda s: (s[0], KINDS.index(s[2])))
 
