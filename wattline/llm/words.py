@@ -103,12 +103,15 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
         row = stop
 
 
-def split_words(texts: Texts, lower: bool = True) -> Words:
-    """The words of ``texts``; with ``lower`` the letters A-Z become a-z first."""
+def split_words(texts: Texts, lower: bool = True, outside: np.ndarray = _SPACE) -> Words:
+    """The words of ``texts``; with ``lower`` the letters A-Z become a-z first.
+
+    ``outside`` tells for each byte value whether it separates words.
+    """
     if lower:
         texts = Texts(texts.rows, _LOWER[texts.data], texts.offsets)
     n = len(texts.data)
-    inside = ~_SPACE[texts.data]
+    inside = ~outside[texts.data]
     borders = texts.offsets[texts.offsets < n]
     before = np.zeros(n, dtype=bool)
     before[1:] = inside[:-1]
