@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.llm import class_model, mixing, perspectives, pieces, quality, secrets, \
-    shingle_join, url_model, vector_links
+from wattline.llm import class_model, collocations, mixing, personal_data, perspectives, \
+    pieces, quality, secrets, shingle_join, url_model, vector_links
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probabilities of every document under word and class models of the corpus."""
     return class_model.score_documents(table(spark, tables_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.mine_collocations(table(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document: counts, spans and a digest."""
+    return personal_data.find_personal_data(table(spark, tables_dir, "documents"))

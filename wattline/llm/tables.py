@@ -19,6 +19,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Up to ``n`` rows of ``df``, the first in the order of a hash of ``key``.
+
+    Rows are first thinned out where they lie, to about twice ``n``, so that what reaches one
+    task (or the driver) doesn't grow with the table.
+    """
+    share = min(1.0, 2 * n / max(df.count(), 1) + 1e-6)
+    place = F.xxhash64(F.lit(17), F.col(key))
+    near = df if share == 1.0 else df.where(F.pmod(place, F.lit(1 << 40)) < int(share * (1 << 40)))
+    return near.orderBy(F.pmod(place, F.lit(1 << 40)), key).limit(n)
+
+
 def with_position(df: DataFrame, name: str = "position") -> DataFrame:
     """Adds a whole number that grows in the order in which the rows of ``df`` were written.
 
