@@ -8,26 +8,20 @@ is present, the minute is 0 or 30 (seconds are not tested) and the year is a stu
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.functions import energy_is_bad, energy_is_missing, energy_value, \
     parse_timestamp_text
+from wattline.sources.csv_records import read_rows
 
 STUDY_YEARS = (2011, 2012, 2013, 2014)
 
 LINE_COLUMNS = ("source_file", "line_no", "lclid", "tstp", "energy")
 
-CSV_SCHEMA = T.StructType([
-    T.StructField("LCLid", T.StringType()),
-    T.StructField("tstp", T.StringType()),
-    T.StructField("energy(kWh/hh)", T.StringType()),
-])
-
 DAILY_SCHEMA = T.StructType([
     T.StructField("LCLid", T.StringType()),
     T.StructField("day", T.DateType()),
@@ -36,32 +30,26 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def _file_name() -> Column:
-    """The name of the file that a row comes from, without the escapes of its URL."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def read_halfhourly_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """CSV files with header ``LCLid,tstp,energy(kWh/hh)`` as text lines.
+    """CSV files with header ``LCLid,tstp,energy(kWh/hh)`` as text lines, with their numbers.
 
-    Every field stays text so that no value is lost before validation. ``source_file``
-    is the file name; ``line_no`` is null because a split file has no global line count.
+    Every field stays text so that no value is lost before validation. Large files are read
+    by several tasks; a line break inside quotes starts no new line.
     """
-    df = (spark.read.schema(CSV_SCHEMA)
-          .option("header", True).option("mode", "FAILFAST")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .csv(paths))
-    return df.select(
-        _file_name().alias("source_file"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.col("LCLid").alias("lclid"), "tstp",
-        F.col("`energy(kWh/hh)`").alias("energy"))
+    return read_rows(spark, paths, LINE_COLUMNS[2:])
 
 
-def read_halfhourly_csv(spark: SparkSession, paths: str | Sequence[str],
-                        years: Sequence[int] = STUDY_YEARS) -> DataFrame:
-    """Clean typed readings ``id, ts, val, year`` of half-hourly CSV files."""
-    return clean_readings(read_halfhourly_lines(spark, paths), years)
+def read_halfhourly_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Typed rows ``source_file, line_no, id, ts, val`` of half-hourly CSV files.
+
+    ``val`` is null where the energy is missing. A file with any other energy that is no
+    number, or with a time that is none, is left out whole. All times and years stay.
+    """
+    lines = read_halfhourly_lines(spark, paths)
+    bad = lines.where(energy_is_bad("energy") | parse_timestamp_text("tstp").isNull())
+    return (lines.join(bad.select("source_file").distinct(), "source_file", "left_anti")
+            .select("source_file", "line_no", F.coalesce("lclid", F.lit("")).alias("id"),
+                    parse_timestamp_text("tstp").alias("ts"), energy_value("energy").alias("val")))
 
 
 def read_daily_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -125,29 +113,9 @@ def clean_readings(lines: DataFrame, years: Sequence[int] = STUDY_YEARS,
 def find_bad_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of CSV files that make ingest reject their file: ``source_file, line_no, energy``.
 
-    The header is line 1, and a line break inside quotes starts no new line. Files are read
-    whole, one task each, and streamed: a task holds a count and the bad lines of one batch.
+    The header is line 1, and a line break inside quotes starts no new line.
     """
-    lines = (spark.read.schema(CSV_SCHEMA).option("header", True).option("multiLine", True)
-             .option("escape", '"').csv(paths)
-             .select(_file_name().alias("source_file"),
-                     F.col("`energy(kWh/hh)`").alias("energy")))
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, before = None, 1
-        for batch in batches:
-            names = batch.column("source_file").to_pylist()
-            places = []
-            for name in names:
-                file, before = name, before + 1 if name == file else 2
-                places.append(before)
-            bad = batch.column("bad")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("source_file").filter(bad), pa.array(places, pa.int64()).filter(bad),
-                 batch.column("energy").filter(bad)], ["source_file", "line_no", "energy"])
-
-    return lines.withColumn("bad", energy_is_bad("energy")).mapInArrow(
-        number, "source_file string, line_no long, energy string")
+    return bad_lines(read_halfhourly_lines(spark, paths))
 
 
 VALIDATION_REASONS = ("bad_time", "bad_energy", "null_energy", "off_grid", "out_of_years",
@@ -237,20 +205,13 @@ FROM c FULL OUTER JOIN d ON c.lclid = d.lclid AND c.day = d.day
 INGEST_DAILY_SQL = "SELECT * FROM daily_energy"
 
 
-LOAD_LOG_SCHEMA = T.StructType([
-    T.StructField("function", T.StringType()),
-    T.StructField("exec_time", T.DoubleType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("row_group", T.IntegerType()),
-])
-
-
 def read_load_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The loader's timing log (``function,exec_time[,n_rows,year,row_group]``).
+    """The loader's timing log: ``function, exec_time, n_rows, year, row_group``.
 
-    Steps that are not per chunk write short lines; the permissive reader gives their
-    missing fields as nulls.
+    Steps that are not per chunk write lines of two fields only; what a line lacks is null,
+    and so is ``None`` in the numbers. An empty function name stays empty.
     """
-    return (spark.read.schema(LOAD_LOG_SCHEMA).option("header", True)
-            .option("mode", "PERMISSIVE").csv(paths))
+    names = ("function", "exec_time", "n_rows", "year", "row_group")
+    kinds = ("string", "double", "long", "int", "int")
+    rows = read_rows(spark, paths, names).fillna("", ["function"])
+    return rows.select(*[F.col(c).try_cast(k).alias(c) for c, k in zip(names, kinds, strict=True)])
