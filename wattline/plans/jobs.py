@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import accuracy, checks, devices, gaps, profile, reports, series
+from wattline.operators import accuracy, checks, devices, gaps, models, profile, reports, \
+    series
 from wattline.plans import loading, model_build, pipeline
 from wattline.sources import footers, halfhourly, jdbc
 from wattline.sources.store import TableStore, create_tables, new_run_folder, \
@@ -432,3 +433,14 @@ def meter_anomaly_days(spark, tables_dir):
 
 def profile_fit_by_month(spark, tables_dir):
     return accuracy.fit_by_month(readings(spark, tables_dir))
+
+
+def compare_profile_models(spark, tables_dir):
+    return models.compare_profile_models(readings(spark, tables_dir))
+
+
+def segment_load_shapes(spark, tables_dir, k=4):
+    """The segment of every meter. The segments' centres are written as a table of their own."""
+    segments, centres = models.segment_shapes(models.load_shapes(readings(spark, tables_dir)), k)
+    models.centre_table(spark, centres).write.parquet(new_run_folder(spark, "segment_centres"))
+    return segments
