@@ -1,7 +1,7 @@
 """Gaps in the half-hourly series and the synthetic hours that fill them.
 
 A gap is a pair of consecutive readings of one meter (ordered by ``ts`` then ``val``)
-more than ``step_minutes`` apart. Time before a meter's first or after its last reading
+more than 30 minutes apart. Time before a meter's first or after its last reading
 is no gap. Filling never builds a dense meter-by-time grid: it expands only the hours
 strictly inside each gap and looks them up in the standard load profile.
 """
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wattline.functions import at_time, day_start, epoch_micros, floor_hour, hours, \
     minutes, seconds_between
 from wattline.operators.neighbours import numbered
+from wattline.sources.store import new_run_folder
 
+SLOTS_A_DAY = 48
 GAP_COLUMNS = ("id", "gap_id", "ts", "next_ts", "val", "next_val")
 
 
@@ -46,9 +48,67 @@ def gaps_between(slots: DataFrame, step_minutes: int = 30) -> DataFrame:
                     F.col("next.val").cast("double").alias("next_val")))
 
 
-def gap_pairs(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
-    """Unnumbered gaps: ``id, ts, next_ts, val, next_val`` (values as double)."""
-    return gaps_between(slot_ends(readings, step_minutes), step_minutes)
+def _day_maps(readings: DataFrame) -> DataFrame:
+    """``id, day, ends, near``: the half hours of a day that lie beside a possible gap.
+
+    Bit k stands for half hour k. ``ends`` has those whose next reading may be too far off:
+    the next half hour is empty, or a reading of either isn't on the grid. ``near`` has these
+    and the half hours that follow such a step. Days without any are left out.
+    """
+    days = readings.groupBy("id", "day").agg(
+        F.bit_or("bit").alias("used"),
+        F.bit_or(F.when(F.col("off_grid"), F.col("bit")).otherwise(F.lit(0))).alias("off"))
+    by_meter = Window.partitionBy("id").orderBy("day")
+    last = SLOTS_A_DAY - 1
+
+    def later(c: str):
+        """Each half hour's bit of the next half hour, that of the next day included."""
+        follows = F.lead("day").over(by_meter) == F.date_add("day", 1)
+        first = F.when(follows, F.lead(c).over(by_meter).bitwiseAND(1)).otherwise(F.lit(0))
+        return F.shiftright(c, 1).bitwiseOR(F.shiftleft(first, last))
+
+    def earlier(c: str):
+        follows = F.lag("day").over(by_meter) == F.date_sub("day", 1)
+        before = F.when(follows, F.lag(c).over(by_meter)).otherwise(F.lit(0))
+        return F.shiftleft(c, 1).bitwiseOR(F.shiftright(before, last))
+
+    def beside(shifted):
+        return F.col("used").bitwiseAND(F.bitwise_not(shifted("used")).bitwiseOR(F.col("off"))
+                                        .bitwiseOR(shifted("off")))
+
+    return (days.select("id", "day", beside(later).alias("ends"), beside(earlier).alias("starts"))
+            .select("id", "day", "ends", F.col("ends").bitwiseOR(F.col("starts")).alias("near"))
+            .where("near != 0"))
+
+
+def gap_pairs(readings: DataFrame) -> DataFrame:
+    """Unnumbered gaps: ``id, ts, next_ts, val, next_val`` (values as double).
+
+    A first scan keeps one bit per meter and half hour. Only half hours beside a hole or an
+    off-grid reading can bound a gap; a second scan fetches their readings. The maps are
+    written, so that Spark knows their size when it joins them to the readings.
+    """
+    slot = F.hour("ts") * 2 + (F.minute("ts") >= 30).cast("int")
+    off_grid = (F.minute("ts") % 30 != 0) | (F.expr("extract(SECOND FROM ts)") != 0)
+    r = (readings.where("id IS NOT NULL AND ts IS NOT NULL")
+         .select("id", "ts", "val", F.to_date("ts").alias("day"), slot.alias("slot"),
+                 off_grid.alias("off_grid"))
+         .withColumn("bit", F.expr("shiftleft(1L, slot)")))
+    spark = readings.sparkSession
+    folder = new_run_folder(spark, "day_maps")
+    _day_maps(r).write.parquet(folder)
+    ends = F.col("ends").bitwiseAND(F.col("bit")) != 0
+    at = F.struct("ts", "val")
+    slots = (r.join(spark.read.parquet(folder), ["id", "day"])
+             .where(F.col("near").bitwiseAND(F.col("bit")) != 0)
+             .groupBy("id", "day", "slot", ends.alias("ends"))
+             .agg(F.min(at).alias("first"), F.max(at).alias("last")))
+    following = F.lead("first").over(Window.partitionBy("id").orderBy("day", "slot"))
+    return (slots.withColumn("next", following)
+            .where(F.col("ends") & (F.col("next.ts") - F.col("last.ts") > minutes(30)))
+            .select("id", F.col("last.ts").alias("ts"), F.col("next.ts").alias("next_ts"),
+                    F.col("last.val").cast("double").alias("val"),
+                    F.col("next.val").cast("double").alias("next_val")))
 
 
 def number_gaps(gaps: DataFrame) -> DataFrame:
@@ -57,9 +117,9 @@ def number_gaps(gaps: DataFrame) -> DataFrame:
         "id", "gap_id", *[c for c in gaps.columns if c != "id"])
 
 
-def find_gaps(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
+def find_gaps(readings: DataFrame) -> DataFrame:
     """Every gap with both bounding readings and a table-wide ``gap_id``."""
-    return number_gaps(gap_pairs(readings, step_minutes)).select(*GAP_COLUMNS)
+    return number_gaps(gap_pairs(readings)).select(*GAP_COLUMNS)
 
 
 def split_gaps_by_day(gaps: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import exact_mean
+from wattline.sources.store import checkpointed
 
 
 def global_mean(readings: DataFrame) -> DataFrame:
@@ -33,14 +34,15 @@ def relative_to_global_mean(meter_means: DataFrame, global_means: DataFrame,
 def participants(readings: DataFrame) -> DataFrame:
     """Per meter: ``p_max`` (largest value) and ``scaling_factor`` = meter mean / global mean.
 
-    The factor is null when the global mean is 0.
+    The factor is null when the global mean is 0. The readings are read once; the global mean
+    comes from the meters' sums, which are checkpointed.
     """
-    per_meter = readings.groupBy("id").agg(
-        F.max("val").cast("double").alias("p_max"),
-        exact_mean("val").alias("meter_mean"),
-    )
-    return relative_to_global_mean(per_meter, global_mean(readings)) \
-        .select("id", "p_max", "scaling_factor")
+    per_meter = checkpointed(readings.groupBy("id").agg(
+        F.max("val").cast("double").alias("p_max"), F.sum("val").cast("double").alias("s"),
+        F.count("val").alias("n")))
+    overall = per_meter.agg((F.sum("s") / F.sum("n")).alias("global_mean"))
+    return relative_to_global_mean(per_meter.withColumn("meter_mean", F.col("s") / F.col("n")),
+                                   overall).select("id", "p_max", "scaling_factor")
 
 
 def observed_years(readings: DataFrame) -> DataFrame:
