@@ -62,7 +62,8 @@ def test_equals_a_plain_count(spark, shards, max_words, top):
     docs += [("same text again and again. " * 3, "de")] * 8
     rows = [(i, t, lang, "x", "y") for i, (t, lang) in enumerate(docs)]
     out = collocations.mine_collocations(
-        spark.createDataFrame(rows, DOCS).repartition(5), max_words, top=top, shards=shards, slots=1 << 18)
+        spark.createDataFrame(rows, DOCS).repartition(5), max_words, top=top, shards=shards,
+        slots=1 << 18)
     assert sorted(map(tuple, out.collect())) == plain(docs, max_words, top=top)
 
 

@@ -9,6 +9,7 @@ phrases of several lengths are counted in one scan, and most word pairs never ar
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,7 +26,9 @@ from wattline.llm.words import Texts, Words, mix, split_words, text_slices
 SLICE_BYTES = 4 << 20
 PENDING_KEYS = 2 << 20
 # Slots that tell from which step on longer phrases may build on a phrase; a power of two.
+# Each phrase has two of them, given by the halves of its key.
 SLOTS = 1 << 24
+KEY_BITS = 52
 NEVER = 255
 # Phrases that make up at least this share of all words are joined by broadcast: they begin
 # or end the most candidates, and there are at most 20,000 of each length.
@@ -49,6 +52,15 @@ class Phrases:
     whole: list[np.ndarray]
 
 
+def _packed(since: np.ndarray) -> bytes:
+    """The slots as they are sent to the executors; most are alike."""
+    return zlib.compress(since.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+
+
 def find_phrases(texts: Texts, salts: np.ndarray, max_words: int) -> Phrases:
     """All phrases of up to ``max_words`` words; ``salts`` holds each text's language hash."""
     words = split_words(texts, outside=_OUTSIDE)
@@ -61,13 +73,16 @@ def find_phrases(texts: Texts, salts: np.ndarray, max_words: int) -> Phrases:
         total = np.zeros(n, dtype=np.uint64)
         for k in range(size):
             total += h[k:n + k] * _FACTORS[k]
-        keys.append(mix(total))
+        keys.append(mix(total) >> np.uint64(64 - KEY_BITS))
         whole.append(piece[:n] == piece[size - 1:][:n])
     return Phrases(words, row, keys, whole)
 
 
 def _since(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return since[(keys & np.uint64(len(since) - 1)).astype(np.int64)]
+    """The step from which on longer phrases build on each key: the later one of its slots."""
+    mask = np.uint64(len(since) - 1)
+    return np.maximum(since[(keys & mask).astype(np.int64)],
+                      since[((keys >> np.uint64(KEY_BITS // 2)) & mask).astype(np.int64)])
 
 
 def active_keys(found: Phrases, since: np.ndarray, step: int,
@@ -85,64 +100,75 @@ def active_keys(found: Phrases, since: np.ndarray, step: int,
 
 def _count_step(docs: DataFrame, since: np.ndarray, step: int, shards: int,
                 max_words: int) -> DataFrame:
-    """``begin, key, n`` of the active phrases in the shard that ``step`` scans."""
-    shared = docs.sparkSession.sparkContext.broadcast(since)
+    """``key, n`` of the active phrases in the shard that ``step`` scans.
+
+    The step in which a phrase began stands in the key's upper bits.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_packed(since))
 
-    def rows(begin, parts):
+    def rows(parts):
         keys, n = np.unique(np.concatenate(parts), return_counts=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), begin, dtype=np.int32)), pa.array(keys.view(np.int64)),
-             pa.array(n.astype(np.int64))], ["begin", "key", "n"])
+            [pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
     def count(batches):
-        pending: dict[int, list[np.ndarray]] = {}
-        size: dict[int, int] = {}
+        since, pending, size = _unpacked(shared.value), [], 0
         for batch in batches:
             salts = batch.column("salt").to_numpy().view(np.uint64)
             for texts in text_slices(batch.column("text"), SLICE_BYTES):
                 found = find_phrases(texts, salts[texts.rows], max_words)
-                for begin, keys in active_keys(found, shared.value, step, shards):
-                    pending.setdefault(begin, []).append(keys)
-                    size[begin] = size.get(begin, 0) + len(keys)
-                    if size[begin] >= PENDING_KEYS:
-                        yield rows(begin, pending.pop(begin))
-                        size[begin] = 0
-        for begin, parts in pending.items():
-            yield rows(begin, parts)
+                for begin, keys in active_keys(found, since, step, shards):
+                    pending.append(keys | np.uint64(begin << KEY_BITS))
+                    size += len(keys)
+                if size >= PENDING_KEYS:
+                    yield rows(pending)
+                    pending, size = [], 0
+        if pending:
+            yield rows(pending)
 
     shard = F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards
     return (docs.where(shard).select("text", F.xxhash64("lang").alias("salt"))
-            .mapInArrow(count, "begin int, key long, n long"))
+            .mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
 
 
 def _slots_of(keys: DataFrame, slots: int) -> np.ndarray:
     """Which slots the keys fall into. The driver gets one bit per slot, however many keys."""
-    slot = F.col("key").bitwiseAND(slots - 1)
-    maps = (keys.select(F.shiftright(slot, 15).alias("part"),
-                        slot.bitwiseAND(32767).alias("position"))
+    both = F.array("key", F.shiftright("key", KEY_BITS // 2))
+    slot = F.col("slot").bitwiseAND(slots - 1)
+    maps = (keys.select(F.explode(both).alias("slot"))
+            .select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(32767).alias("position"))
             .groupBy("part").agg(F.bitmap_construct_agg("position").alias("bits")).collect())
-    found = np.zeros((max(slots >> 15, 1), 32768), dtype=bool)
+    found = np.zeros((slots >> 15, 32768), dtype=bool)
     for part, bits in maps:
         found[part] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
-    return found.reshape(-1)[:slots]
+    return found.reshape(-1)
 
 
 def frequent_slots(docs: DataFrame, threshold: int, max_words: int, shards: int,
                    slots: int = SLOTS) -> np.ndarray:
     """Per slot, the step after which a phrase in it had reached ``threshold``, or ``NEVER``.
 
-    Every phrase that occurs ``threshold`` times has its slot marked. Rarer ones may share
-    one; that costs time when phrases by far outnumber the slots, but loses nothing.
+    Of each shard only phrases with their share of the threshold are kept, as one that
+    reaches it in all has its share in some shard. At the end of its cycle a phrase counts as
+    frequent if what was left out could make up for what is missing. So every phrase that
+    occurs ``threshold`` times has its slots marked. Some rarer ones do too; that costs time,
+    more so when phrases by far outnumber the slots, but loses nothing.
     """
     since = np.full(slots, NEVER, dtype=np.uint8)
+    share = -(-threshold // shards)
     counted: list[DataFrame] = []
     for step in range(min(max_words * shards, NEVER)):
         if step >= shards and not ((since <= step) & (since > step - shards)).any():
             break
-        counted.append(stored(_count_step(docs, since, step, shards, max_words), "phrases"))
+        counts = _count_step(docs, since, step, shards, max_words)
+        counted.append(stored(counts.where(F.col("n") >= share), "phrases"))
+        begin = F.shiftright("key", KEY_BITS)
+        left_out = (shards - F.col("kept")) * (share - 1)
         running = (reduce(DataFrame.unionByName, counted[-shards:])
-                   .where(F.col("begin") > step - shards)
-                   .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold))
+                   .where(begin > step - shards)
+                   .groupBy("key").agg(F.sum("n").alias("n"), F.count("n").alias("kept"))
+                   .where((F.col("n") >= threshold) | (
+                       (begin == step - shards + 1) & (F.col("n") + left_out >= threshold))))
         since[_slots_of(running, slots) & (since == NEVER)] = step + 1
     return since
 
@@ -166,7 +192,7 @@ def phrase_counts(docs: DataFrame, threshold: int, max_words: int, shards: int,
     and phrase ``''`` holds the number of all words of each language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
-        frequent_slots(docs, threshold, max_words, shards, slots) != NEVER)
+        _packed(frequent_slots(docs, threshold, max_words, shards, slots)))
 
     def rows(langs, phrases, size, n):
         return pa.RecordBatch.from_arrays(
@@ -174,15 +200,20 @@ def phrase_counts(docs: DataFrame, threshold: int, max_words: int, shards: int,
              pa.array(n.astype(np.int64))], ["lang", "phrase", "size", "n"])
 
     def count(batches):
+        since = _unpacked(shared.value)
         for batch in batches:
             salts = batch.column("salt").to_numpy().view(np.uint64)
             for texts in text_slices(batch.column("text"), SLICE_BYTES):
                 langs = batch.column("lang")[texts.rows.start:texts.rows.stop]
                 found = find_phrases(texts, salts[texts.rows], max_words)
                 yield rows(langs, pa.array([""] * len(texts)), 0, np.diff(found.words.first))
+                marked = np.ones(len(found.row) + 1, dtype=bool)
                 for size in range(1, max_words + 1):
                     keys = found.keys[size - 1]
-                    at = np.flatnonzero(found.whole[size - 1] & _since(shared.value, keys))
+                    # A phrase is frequent only if both phrases that it is made of are.
+                    marked = (marked[:-1] & marked[1:])[:len(keys)] & found.whole[size - 1] & (
+                        _since(since, keys) != NEVER)
+                    at = np.flatnonzero(marked)
                     _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
                     at = at[first]
                     if len(at):
@@ -220,7 +251,8 @@ def _contained(counts: DataFrame) -> DataFrame:
 def _ranked(rows: DataFrame, top: int) -> DataFrame:
     """The first ``top`` rows of each language and their ``rank``.
 
-    Each language is ranked in parts first, so that one task never gets a whole language.
+    Each language is ranked in 64 parts first, so that no task gets more than 64 times ``top``
+    rows of it.
     """
     order = [F.desc("score"), F.desc("a"), "phrase"]
     part = F.pmod(F.xxhash64("phrase"), F.lit(64))
