@@ -160,4 +160,15 @@ def test_every_raw_row_is_accounted_for(spark, rows, scratch):
             w[2] += len(vs) - 1
             w[6] += vs[0]
     got = {r.id: list(r)[1:] for r in loading.reconcile_layouts(store).collect()}
-    assert got == dict(want)
+    assert got == {i: [*w, 0] for i, w in want.items()}
+
+
+def test_lost_measurement_is_reported(spark, scratch):
+    rows = [("a", t("2013-01-01 00:00"), 1.0), ("a", t("2013-01-01 00:00"), 1.0),
+            ("a", t("2013-01-01 00:30"), 2.0), ("b", t("2013-01-01 00:00"), 3.0)]
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    loading.load_store_readings(readings(spark, rows), store)
+    loading.load_normalized_layout(readings(spark, rows), store)
+    store.replace("core", "measurements", store.read("core", "measurements").where("val <> 2"))
+    got = {r.id: (r.written, r.repeated, r.lost) for r in loading.reconcile_layouts(store).collect()}
+    assert got == {"a": (1, 1, 1), "b": (1, 0, 0)}

@@ -34,6 +34,7 @@ CASES = {
     "build_gap_filled_series": (jobs.build_gap_filled_series,
                                 gaps.BUILD_GAP_FILLED_SERIES_SQL),
     "compact_timeseries": (jobs.compact_timeseries, series.COMPACT_TIMESERIES_SQL),
+    "compact_changed_days": (jobs.compact_changed_days, series.COMPACT_TIMESERIES_SQL),
     "linear_midpoints": (jobs.linear_midpoints, series.LINEAR_MIDPOINTS_SQL),
     "serve_fleet_halfhourly": (jobs.serve_fleet_halfhourly, series.SERVE_FLEET_HALFHOURLY_SQL),
     "serve_meter_halfhourly": (jobs.serve_meter_halfhourly, series.SERVE_METER_HALFHOURLY_SQL),

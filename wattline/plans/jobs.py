@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wattline.operators import accuracy, checks, devices, gaps, models, profile, reports, \
     series
 from wattline.plans import loading, model_build, pipeline
+from wattline.plans.series_files import SeriesFiles
 from wattline.sources import footers, halfhourly, jdbc
 from wattline.sources.store import TableStore, create_tables, new_run_folder, \
     truncate_tables
@@ -316,6 +317,18 @@ def compact_timeseries(spark, tables_dir):
     return model_build.compact_series_table(store)
 
 
+def compact_changed_days(spark, tables_dir):
+    """Appends the stored loads in two parts, the last load after the others, and compacts
+    after each; the second compaction rewrites only the days of the last load."""
+    files = SeriesFiles(new_store(spark, "compact_changed_days"))
+    rows = stored_series(spark, tables_dir)
+    last = rows.agg(F.max("loaded_at").alias("last"))
+    for part in ("loaded_at < last", "loaded_at = last"):
+        files.append(rows.join(F.broadcast(last), F.expr(part), "left_semi"))
+        files.compact()
+    return files.read()
+
+
 def linear_midpoints(spark, tables_dir):
     return series.linear_midpoints(stored_series(spark, tables_dir))
 
@@ -410,11 +423,17 @@ def store_storage_report(spark, tables_dir, run_time=DEFAULT_RUN_TIME):
 
 
 def reconcile_layouts(spark, tables_dir):
-    """Loads the readings into both layouts and accounts for every row."""
+    """Loads the readings into both layouts and accounts for every row.
+
+    Fails if a reading was lost on the way.
+    """
     store = new_store(spark, "reconcile_layouts")
     loading.load_store_readings(readings(spark, tables_dir), store)
     loading.load_normalized_layout(readings(spark, tables_dir), store)
-    return loading.reconcile_layouts(store)
+    accounts = loading.reconcile_layouts(store)
+    return accounts.where(F.expr(
+        "assert_true(lost = 0, 'readings were lost or added between the layouts') IS NULL")
+    ).drop("lost")
 
 
 def export_ordered_series(spark, tables_dir):

@@ -174,13 +174,19 @@ def insert_new_devices(readings: DataFrame, store: TableStore) -> DataFrame:
 def reconcile_layouts(store: TableStore) -> DataFrame:
     """Per meter: where each row of the raw table went in the normalized layout.
 
-    ``raw_rows`` is the sum of ``written`` (measurements), ``repeated`` (further copies of
-    these), ``conflicting`` (rejected for different values at one time) and ``too_long``
-    (rejected for the length of the name). Both layouts must hold one load of the same rows.
+    ``written`` counts measurements, ``repeated`` the further copies of readings that have one
+    value, ``conflicting`` rows rejected for different values at one time, ``too_long`` rows
+    rejected for the length of the name. ``lost`` is what remains of ``raw_rows``: readings that
+    neither the measurements nor the quarantine hold (below 0: rows that the raw table lacks).
+    Both layouts must hold one load of the same rows.
     """
     energy = F.sum(F.col("val").cast("double"))
-    raw = store.read("raw", "readings").groupBy("id").agg(
-        F.count(F.lit(1)).alias("raw_rows"), energy.alias("raw_kwh"))
+    single = F.expr(f"min_val <=> max_val AND length(id) <= {MAX_NAME_LENGTH}")
+    raw = (store.read("raw", "readings").groupBy("id", "ts")
+           .agg(F.count(F.lit(1)).alias("n"), energy.alias("kwh"),
+                F.min("val").alias("min_val"), F.max("val").alias("max_val"))
+           .groupBy("id").agg(F.sum("n").alias("raw_rows"), F.sum("kwh").alias("raw_kwh"),
+                              F.sum(F.when(single, F.col("n") - 1).otherwise(0)).alias("repeated")))
     facts = store.read("core", "measurements").groupBy("device_id").agg(
         F.count(F.lit(1)).alias("written"), energy.alias("written_kwh"))
     rejected = store.read("core", "quarantine").groupBy("id").agg(
@@ -190,6 +196,6 @@ def reconcile_layouts(store: TableStore) -> DataFrame:
               .join(rejected, "id", "left").na.fill(0, ["written", "conflicting", "too_long"])
               .na.fill(0.0, ["written_kwh"]))
     return joined.select(
-        "id", "raw_rows", "written",
-        F.expr("raw_rows - written - conflicting - too_long").alias("repeated"),
-        "conflicting", "too_long", "raw_kwh", "written_kwh")
+        "id", "raw_rows", "written", "repeated", "conflicting", "too_long", "raw_kwh",
+        "written_kwh",
+        F.expr("raw_rows - written - repeated - conflicting - too_long").alias("lost"))
