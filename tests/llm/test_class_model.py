@@ -62,6 +62,17 @@ def test_classes_help_on_held_out_text(spark):
     assert gain > 0.8 * math.log10(3)
 
 
+def test_thousands_of_words_get_the_class_of_their_contexts(spark):
+    """Far more words than units of the first clustering; endings tell nothing of the kind."""
+    rng = random.Random(5)
+    kinds = [[f"{rng.randrange(1 << 40):x}" for _ in range(1500)] for _ in range(3)]
+    rows = [(i, " ".join(rng.choice(kinds[k % 3]) for k in range(60)), 0, "x")
+            for i in range(1, 2500)]
+    out = [r for r in score_documents(spark.createDataFrame(rows, DOCS)).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in out) / sum(r.n_tokens for r in out)
+    assert gain > 0.8 * math.log10(3)
+
+
 def test_clusters_recover_alternating_kinds():
     pairs = np.zeros((8, 8), dtype=np.int64)
     pairs[::2, 1::2] = pairs[1::2, ::2] = 20

@@ -2,9 +2,14 @@
 
 Every word belongs to a class. The probability of a word is that of its class after the
 class before it, times that of the word in its class. Exchange clustering finds the classes:
-it moves one unit at a time to the class that raises the likelihood most. Its units are the
-most frequent words, and groups of all other words by their endings, so every word of the
-corpus has a class and a count.
+it moves one unit at a time to the class that raises the likelihood most. It starts on the
+driver with few units: the most frequent words, and groups of all others by their endings.
+Then Spark counts the classes before and after every word, and moves each word that occurs
+``MIN_SEEN`` times to the class that suits its own contexts best. Rarer and unknown words keep
+the class of their ending.
+
+Word classes are looked up in a table of ``2 ** SLOT_BITS`` bytes, by a hash. Words that share
+a slot share a class; that is rare below some millions of words.
 
 The counts of frequent words are small enough to broadcast. Those of all others stay in
 tables: their occurrences are shuffled by word, and each document gets back a sum.
@@ -30,7 +35,12 @@ ENDINGS = 256
 CLASSES = 32
 TOKENS_TOGETHER = 1 << 22
 SALTS = 64
+SLOT_BITS = 24
+MIN_SEEN = 3
+ROUNDS = 2
+CONTEXT_TOKENS = 1 << 21
 
+_NO_CLASS = 255
 _END = OWN_UNITS + ENDINGS
 _UNITS = _END + 1
 
@@ -126,6 +136,26 @@ class Lexicon:
         return h, at, np.where(own >= 0, own, unit)
 
 
+@dataclass
+class WordClasses:
+    """The class of each slot of word hashes (``_NO_CLASS``: that of the word's unit)."""
+
+    slots: np.ndarray
+    home: np.ndarray
+
+    def of(self, hashes: np.ndarray, units: np.ndarray) -> np.ndarray:
+        own = self.slots[_slot(hashes)]
+        return np.where(own == _NO_CLASS, self.home[units], own)
+
+    @property
+    def end(self) -> int:
+        return int(self.home[_END])
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def _with_ends(values: np.ndarray, words: Words, end) -> np.ndarray:
     """One value for each token: those of the words, and ``end`` after each text."""
     return np.insert(values, words.first[1:], end)
@@ -241,6 +271,124 @@ def _summed_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys).select("key", "row").mapInArrow(add, "key long, row binary")
 
 
+def class_preferences(table: np.ndarray) -> np.ndarray:
+    """What one occurrence next to a class adds to the log-likelihood of each class.
+
+    The first half of the rows is for the class before the word, the second for the one after.
+    ``table[before, after]`` counts adjacent classes and stays fixed while words move.
+    """
+    joint = np.log(table + 1)
+    before = joint - np.log(table.sum(axis=0) + len(table))[None]
+    after = joint.T - np.log(table.sum(axis=1) + len(table))[None]
+    return np.concatenate([before, after])
+
+
+def _class_sequences(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, classes: WordClasses
+                     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The slots (ends: -1) and classes of all tokens, one slice of texts at a time."""
+    for batch in batches:
+        for texts in text_slices(batch.column("text")):
+            words = split_words(texts)
+            h, _, unit = lexicon.look_up(words)
+            yield (_with_ends(_slot(h), words, -1),
+                   _with_ends(classes.of(h, unit).astype(np.int64), words, classes.end))
+
+
+def _class_pairs(docs: DataFrame, shared) -> np.ndarray:
+    """How often each class follows each other one in the training documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, classes = shared.value
+        table = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+        for _, sequence in _class_sequences(batches, lexicon, classes):
+            before = np.concatenate([[classes.end], sequence[:-1]])
+            table += np.bincount(before * CLASSES + sequence, minlength=len(table))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table))), pa.array(table)],
+                                         ["pair", "n"])
+
+    table = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+    for pair, n in (docs.where("NOT held_out").select("text").mapInArrow(count, "pair long, n long")
+                    .groupBy("pair").agg(F.sum("n")).collect()):
+        table[pair] = n
+    return table.reshape(CLASSES, CLASSES)
+
+
+def _move_words(docs: DataFrame, shared, table: np.ndarray) -> np.ndarray:
+    """The best class of each slot by the contexts of its words in the training documents."""
+    contexts = 2 * CLASSES
+
+    def report(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((keys // contexts).astype(np.int32)),
+             pa.array((keys % contexts).astype(np.int16)), pa.array(counts)],
+            ["slot", "context", "n"])
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, classes = shared.value
+        held, n = [], 0
+        for slots, sequence in _class_sequences(batches, lexicon, classes):
+            word = slots >= 0
+            before = np.concatenate([[classes.end], sequence[:-1]])[word]
+            after = np.append(sequence[1:], classes.end)[word]
+            held += [slots[word] * contexts + before, slots[word] * contexts + CLASSES + after]
+            n += len(slots)
+            if n >= CONTEXT_TOKENS:
+                yield report(held)
+                held, n = [], 0
+        if held:
+            yield report(held)
+
+    preferences = class_preferences(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def best(rows: np.ndarray) -> pa.RecordBatch:
+            slots, place = np.unique(rows[0], return_inverse=True)
+            seen = np.bincount(place * contexts + rows[1], weights=rows[2],
+                               minlength=len(slots) * contexts).reshape(-1, contexts)
+            often = seen.sum(axis=1) >= 2 * MIN_SEEN
+            chosen = np.argmax(seen[often] @ preferences, axis=1)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([slots[often].astype(np.int32).tobytes()], pa.binary()),
+                 pa.array([chosen.astype(np.uint8).tobytes()], pa.binary())], ["slots", "classes"])
+
+        rest = np.empty((3, 0), dtype=np.int64)
+        for batch in batches:
+            rows = np.concatenate([rest, np.stack([c.to_numpy().astype(np.int64)
+                                                   for c in batch.columns])], axis=1)
+            if rows.shape[1]:
+                cut = np.searchsorted(rows[0], rows[0, -1])
+                rest = rows[:, cut:]
+                yield best(rows[:, :cut])
+        yield best(rest)
+
+    seen = (docs.where("NOT held_out").select("text")
+            .mapInArrow(look, "slot int, context short, n long")
+            .groupBy("slot", "context").agg(F.sum("n").alias("n")))
+    moved = np.full(1 << SLOT_BITS, _NO_CLASS, dtype=np.uint8)
+    for slots, classes in (seen.repartition("slot").sortWithinPartitions("slot")
+                           .mapInArrow(choose, "slots binary, classes binary").collect()):
+        moved[np.frombuffer(slots, dtype=np.int32)] = np.frombuffer(classes, dtype=np.uint8)
+    return moved
+
+
+def _kinds(words: DataFrame, shared) -> np.ndarray:
+    """How many of the different ``words`` (``key, unit``) each class has."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, classes = shared.value
+        found = np.zeros(CLASSES, dtype=np.int64)
+        for batch in batches:
+            found += np.bincount(classes.of(batch.column("key").to_numpy().view(np.uint64),
+                                            batch.column("unit").to_numpy()), minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(found)],
+                                         ["class", "n"])
+
+    kinds = np.zeros(CLASSES, dtype=np.int64)
+    for c, n in (words.select("key", "unit").mapInArrow(count, "class long, n long")
+                 .groupBy("class").agg(F.sum("n")).collect()):
+        kinds[c] = n
+    return kinds
+
+
 def score_documents(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRING)) % 10 = 0"
                     ) -> DataFrame:
     """Log10 probabilities of every whole text under two models of the training documents.
@@ -270,34 +418,47 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRIN
     rare = stored(counted.where("kind = 'rare'")
                   .withColumn("c", F.sum(learned).over(by_word))
                   .withColumn("first", F.row_number().over(by_word.orderBy("doc")) == 1)
-                  .select("doc", "n", "unit", "c", "first"), "rare-words")
+                  .withColumn("key", F.when(F.col("first"), F.col("key")))
+                  .select("doc", "n", "c", "unit", "key"), "rare-words")
 
     frequent = np.zeros(len(lexicon.hashes), dtype=np.int64)
-    kinds = np.zeros(_UNITS, dtype=np.int64)
+    units = np.zeros(len(lexicon.hashes), dtype=np.int64)
     for key, n, unit in (counted.where("kind = 'frequent'").groupBy("key")
                          .agg(F.sum("n"), F.min("unit")).collect()):
-        frequent[np.searchsorted(lexicon.hashes, np.int64(key).view(np.uint64))] = n
-        kinds[unit] += 1
-    for unit, n in rare.where("first AND c > 0").groupBy("unit").count().collect():
-        kinds[unit] += n
+        at = np.searchsorted(lexicon.hashes, np.int64(key).view(np.uint64))
+        frequent[at], units[at] = n, unit
     ends = int(pairs[:, _END].sum())
-    kinds[_END] = ends > 0
     total = int(pairs.sum())
 
     home = exchange_clusters(pairs, CLASSES)
-    model = docs.sparkSession.sparkContext.broadcast(
-        (lexicon, frequent, ends, home, class_steps(pairs, kinds, home)))
+    table = np.zeros((CLASSES, CLASSES), dtype=np.int64)
+    np.add.at(table, (home[:, None], home[None]), pairs)
+    classes = WordClasses(np.full(1 << SLOT_BITS, _NO_CLASS, dtype=np.uint8), home)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    shared = broadcast((lexicon, classes))
+    for _ in range(ROUNDS):
+        classes = WordClasses(_move_words(docs, shared, table), home)
+        shared = broadcast((lexicon, classes))
+        table = _class_pairs(docs, shared)
+
+    kinds = _kinds(rare.where("key IS NOT NULL AND c > 0"), shared)
+    seen_words = frequent > 0
+    kinds += np.bincount(classes.of(lexicon.hashes[seen_words], units[seen_words]),
+                         minlength=CLASSES)
+    kinds[classes.end] += ends > 0
+    model = broadcast((frequent, ends, class_steps(table, kinds, np.arange(CLASSES))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, n_ends, classes, steps = model.value
+        known, classes = shared.value
+        seen, n_ends, steps = model.value
         seen = np.append(seen, 0)
         own_score = np.append(np.log10(seen[:-1] + ADDED), 0.0)
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 words = split_words(texts)
-                _, at, unit = known.look_up(words)
-                sequence = classes[_with_ends(unit, words, _END)]
-                before = np.concatenate([[classes[_END]], sequence[:-1]])
+                h, at, unit = known.look_up(words)
+                sequence = _with_ends(classes.of(h, unit), words, classes.end)
+                before = np.concatenate([[classes.end], sequence[:-1]])
                 starts = words.first[:-1] + np.arange(len(texts))
                 parts = (_with_ends((seen[at] > 0).astype(np.int64), words, int(n_ends > 0)),
                          _with_ends((at < 0).astype(np.int64), words, 0),
