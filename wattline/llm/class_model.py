@@ -357,13 +357,15 @@ def _move_words(docs: DataFrame, shared, table: np.ndarray) -> np.ndarray:
                                                    for c in batch.columns])], axis=1)
             if rows.shape[1]:
                 cut = np.searchsorted(rows[0], rows[0, -1])
-                rest = rows[:, cut:]
+                last = np.bincount(rows[1, cut:], weights=rows[2, cut:], minlength=contexts)
+                some = np.flatnonzero(last)
+                rest = np.stack([np.full(len(some), rows[0, -1]), some,
+                                 last[some].astype(np.int64)])
                 yield best(rows[:, :cut])
         yield best(rest)
 
     seen = (docs.where("NOT held_out").select("text")
-            .mapInArrow(look, "slot int, context short, n long")
-            .groupBy("slot", "context").agg(F.sum("n").alias("n")))
+            .mapInArrow(look, "slot int, context short, n long"))
     moved = np.full(1 << SLOT_BITS, _NO_CLASS, dtype=np.uint8)
     for slots, classes in (seen.repartition("slot").sortWithinPartitions("slot")
                            .mapInArrow(choose, "slots binary, classes binary").collect()):
