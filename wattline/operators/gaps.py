@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions import at_time, day_start, epoch_micros, floor_hour, hours, \
-    minutes, seconds_between
+from wattline.functions import at_time, day_start, floor_hour, hours, minutes, \
+    seconds_between
 from wattline.operators.neighbours import numbered
-from wattline.sources.store import new_run_folder
 
-SLOTS_A_DAY = 48
 GAP_COLUMNS = ("id", "gap_id", "ts", "next_ts", "val", "next_val")
 
 
@@ -24,91 +22,58 @@ def one_microsecond():
     return F.expr("INTERVAL '0.000001' SECOND")
 
 
-def slot_ends(readings: DataFrame, step_minutes: int = 30) -> DataFrame:
-    """The first and last reading of every meter and time slot: ``id, slot, first, last``.
+def _joined(rows: DataFrame, step_minutes: int) -> DataFrame:
+    """``id, first, last`` of the runs in ``id, day, ts, val, last``: one shuffle, one sort.
 
-    Slots are ``step_minutes`` long, so two readings of one slot never bound a gap, and the
-    slots' ends are all that gap detection needs. However often a meter reports, it has one
-    row a slot, and rows are reduced before they are shuffled. Readings without a time are
-    left out.
+    Every row covers the time from ``ts`` to ``last.ts``. The windows need no more than a
+    running maximum and the next row, so a crowded day isn't held in memory.
     """
-    at = F.struct("ts", F.col("val").alias("val"))
-    slot = F.floor(epoch_micros("ts") / (step_minutes * 60_000_000))
-    return (readings.where(F.col("ts").isNotNull()).groupBy("id", slot.alias("slot"))
-            .agg(F.min(at).alias("first"), F.max(at).alias("last")))
+    by_day = Window.partitionBy("id", "day").orderBy("ts", "val")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step, sure = minutes(step_minutes), F.lit(True)
+    return (rows.withColumn("covered", F.max("last").over(so_far))
+            .withColumn("until", F.col("covered.ts"))
+            .withColumn("begins", F.coalesce(
+                F.col("ts") - F.lag("until").over(by_day) > step, sure))
+            .withColumn("ends", F.coalesce(F.lead("ts").over(by_day) - F.col("until") > step, sure))
+            .where("begins OR ends")
+            .withColumn("end", F.lead("covered").over(by_day))
+            .where("begins")
+            .select("id", F.struct("ts", "val").alias("first"),
+                    F.when(F.col("ends"), F.col("covered")).otherwise(F.col("end")).alias("last")))
+
+
+def single_runs(readings: DataFrame) -> DataFrame:
+    """Each reading as a run of its own: ``id, first, last`` (structs of ``ts, val``)."""
+    at = F.struct("ts", "val")
+    return readings.where(F.col("ts").isNotNull()).select("id", at.alias("first"), at.alias("last"))
+
 
+def join_runs(runs: DataFrame, step_minutes: int = 30) -> DataFrame:
+    """Joins the runs of a meter's day that overlap or lie at most ``step_minutes`` apart."""
+    return _joined(runs.select("id", F.to_date("first.ts").alias("day"), "first.ts", "first.val",
+                               "last"), step_minutes)
 
-def gaps_between(slots: DataFrame, step_minutes: int = 30) -> DataFrame:
-    """Unnumbered gaps between the slots of ``slot_ends``; the window holds one row a slot."""
-    following = F.lead("first").over(Window.partitionBy("id").orderBy("slot"))
-    return (slots.withColumn("next", following)
+
+def gaps_between(runs: DataFrame, step_minutes: int = 30) -> DataFrame:
+    """Unnumbered gaps between joined runs, those of neighbouring days included."""
+    following = F.lead("first").over(Window.partitionBy("id").orderBy("first"))
+    return (runs.withColumn("next", following)
             .where(F.col("next.ts") - F.col("last.ts") > minutes(step_minutes))
             .select("id", F.col("last.ts").alias("ts"), F.col("next.ts").alias("next_ts"),
                     F.col("last.val").cast("double").alias("val"),
                     F.col("next.val").cast("double").alias("next_val")))
 
 
-def _day_maps(readings: DataFrame) -> DataFrame:
-    """``id, day, ends, near``: the half hours of a day that lie beside a possible gap.
-
-    Bit k stands for half hour k. ``ends`` has those whose next reading may be too far off:
-    the next half hour is empty, or a reading of either isn't on the grid. ``near`` has these
-    and the half hours that follow such a step. Days without any are left out.
-    """
-    days = readings.groupBy("id", "day").agg(
-        F.bit_or("bit").alias("used"),
-        F.bit_or(F.when(F.col("off_grid"), F.col("bit")).otherwise(F.lit(0))).alias("off"))
-    by_meter = Window.partitionBy("id").orderBy("day")
-    last = SLOTS_A_DAY - 1
-
-    def later(c: str):
-        """Each half hour's bit of the next half hour, that of the next day included."""
-        follows = F.lead("day").over(by_meter) == F.date_add("day", 1)
-        first = F.when(follows, F.lead(c).over(by_meter).bitwiseAND(1)).otherwise(F.lit(0))
-        return F.shiftright(c, 1).bitwiseOR(F.shiftleft(first, last))
-
-    def earlier(c: str):
-        follows = F.lag("day").over(by_meter) == F.date_sub("day", 1)
-        before = F.when(follows, F.lag(c).over(by_meter)).otherwise(F.lit(0))
-        return F.shiftleft(c, 1).bitwiseOR(F.shiftright(before, last))
-
-    def beside(shifted):
-        return F.col("used").bitwiseAND(F.bitwise_not(shifted("used")).bitwiseOR(F.col("off"))
-                                        .bitwiseOR(shifted("off")))
-
-    return (days.select("id", "day", beside(later).alias("ends"), beside(earlier).alias("starts"))
-            .select("id", "day", "ends", F.col("ends").bitwiseOR(F.col("starts")).alias("near"))
-            .where("near != 0"))
-
-
 def gap_pairs(readings: DataFrame) -> DataFrame:
     """Unnumbered gaps: ``id, ts, next_ts, val, next_val`` (values as double).
 
-    A first scan keeps one bit per meter and half hour. Only half hours beside a hole or an
-    off-grid reading can bound a gap; a second scan fetches their readings. The maps are
-    written, so that Spark knows their size when it joins them to the readings.
+    The readings are shuffled once, by meter and day and with no other columns, and reduced to
+    runs without a gap. The window over a whole meter holds the runs only, at most 48 a day.
     """
-    slot = F.hour("ts") * 2 + (F.minute("ts") >= 30).cast("int")
-    off_grid = (F.minute("ts") % 30 != 0) | (F.expr("extract(SECOND FROM ts)") != 0)
-    r = (readings.where("id IS NOT NULL AND ts IS NOT NULL")
-         .select("id", "ts", "val", F.to_date("ts").alias("day"), slot.alias("slot"),
-                 off_grid.alias("off_grid"))
-         .withColumn("bit", F.expr("shiftleft(1L, slot)")))
-    spark = readings.sparkSession
-    folder = new_run_folder(spark, "day_maps")
-    _day_maps(r).write.parquet(folder)
-    ends = F.col("ends").bitwiseAND(F.col("bit")) != 0
-    at = F.struct("ts", "val")
-    slots = (r.join(spark.read.parquet(folder), ["id", "day"])
-             .where(F.col("near").bitwiseAND(F.col("bit")) != 0)
-             .groupBy("id", "day", "slot", ends.alias("ends"))
-             .agg(F.min(at).alias("first"), F.max(at).alias("last")))
-    following = F.lead("first").over(Window.partitionBy("id").orderBy("day", "slot"))
-    return (slots.withColumn("next", following)
-            .where(F.col("ends") & (F.col("next.ts") - F.col("last.ts") > minutes(30)))
-            .select("id", F.col("last.ts").alias("ts"), F.col("next.ts").alias("next_ts"),
-                    F.col("last.val").cast("double").alias("val"),
-                    F.col("next.val").cast("double").alias("next_val")))
+    rows = (readings.where("id IS NOT NULL AND ts IS NOT NULL")
+            .select("id", F.to_date("ts").alias("day"), "ts", "val").repartition("id", "day"))
+    return gaps_between(_joined(rows.withColumn("last", F.struct("ts", "val")), 30))
 
 
 def number_gaps(gaps: DataFrame) -> DataFrame:

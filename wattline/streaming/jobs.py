@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.operators.gaps import gaps_between, slot_ends
+from wattline.operators.gaps import gaps_between, join_runs, single_runs
 from wattline.operators.series import SERIES_COLUMNS, compact_timeseries
 from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files
 from wattline.sources.store import READINGS_SCHEMA, SERIES_SCHEMA, TableStore
@@ -191,34 +191,32 @@ SERIES_SCHEMA_IN = T.StructType([
 
 _READING = T.StructType([T.StructField("ts", T.TimestampNTZType()),
                          T.StructField("val", T.FloatType())])
-SLOTS_SCHEMA = T.StructType([
+RUNS_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
-    T.StructField("slot", T.LongType()),
     T.StructField("first", _READING),
     T.StructField("last", _READING),
 ])
 
 
-def _slot_table(spark: SparkSession, store: TableStore) -> DayTable:
-    return DayTable(spark, f"{store.root}/stream/slots", SLOTS_SCHEMA)
+def _run_table(spark: SparkSession, store: TableStore) -> DayTable:
+    """The runs of readings. Tables that hold a row per half hour are read too: each is a run."""
+    return DayTable(spark, f"{store.root}/stream/slots", RUNS_SCHEMA)
 
 
 def read_gaps(spark: SparkSession, store: TableStore) -> DataFrame:
     """The gaps between the readings that a stream has taken so far."""
-    return gaps_between(_slot_table(spark, store).read())
+    return gaps_between(_run_table(spark, store).read())
 
 
 def gap_detection_stream(spark: SparkSession, landing: str, store: TableStore,
                          checkpoint: str, files_per_batch: int | None = None
                          ) -> StreamingQuery:
-    """Keeps the first and last reading of every meter's half hours, whatever the order of
-    arrival. The gaps follow from them, so one closed or split by a late reading is gone."""
-    table = _slot_table(spark, store)
+    """Keeps the first and last reading of every run of readings without a gap, whatever the
+    order of arrival. The gaps lie between them, so one closed by a late reading is gone."""
+    table = _run_table(spark, store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(slot_ends(batch), F.to_date("first.ts"), batch_id,
-                    lambda slots: slots.groupBy("id", "slot").agg(
-                        F.min("first").alias("first"), F.max("last").alias("last")))
+        table.merge(single_runs(batch), F.to_date("first.ts"), batch_id, join_runs)
 
     return _maintain(_source(spark, landing, READINGS_SCHEMA, files_per_batch), checkpoint,
                      write_batch)
