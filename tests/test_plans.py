@@ -1,7 +1,7 @@
 """Physical plans: no Python in the hot path, filters reach the scan, no window over all
 readings in one partition."""
 
-from wattline.operators import series
+from wattline.operators import gaps, series
 from wattline.plans import jobs
 
 
@@ -45,3 +45,8 @@ def test_accuracy_reports_read_twice_and_join_only_the_profile(spark, sf0001):
 
 def test_profile_reads_the_readings_once(spark, sf0001):
     assert plan_text(jobs.standard_load_profile(spark, sf0001)).count("FileScan parquet") == 1
+
+
+def test_gap_detection_reads_the_readings_once_and_joins_nothing(spark, sf0001):
+    text = plan_text(gaps.gap_pairs(jobs.readings(spark, sf0001)))
+    assert text.count("FileScan parquet") == 1 and "Join" not in text

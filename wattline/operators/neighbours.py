@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import epoch_micros
-from wattline.sources.store import checkpointed
+from wattline.sources.store import new_run_folder
 
 BLOCK = "_block"
 BLOCK_HOURS = 3
@@ -72,14 +72,16 @@ def with_next(df: DataFrame, key: str = "id", ts: str = "ts", val: str = "val",
 def numbered(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Adds ``name``: the place of each row, from 0, in the order of ``keys`` over the table.
 
-    The rows are dealt out in ranges, sorted and checkpointed. A row's number is its place in
+    The rows are dealt out in ranges, sorted and written. A row's number is its place in
     its partition plus the rows of the partitions before it, so the only step in one task
     reads one row for each partition.
     """
-    ranges = checkpointed(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
-    placed = ranges.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-                           .alias("_place"))
+    ranges = df.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place"))
+    folder = new_run_folder(df.sparkSession, "numbered")
+    ranges.write.option("compression", "zstd").parquet(folder)
+    placed = df.sparkSession.read.schema(ranges.schema).parquet(folder)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
