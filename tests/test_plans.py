@@ -1,8 +1,10 @@
 """Physical plans: no Python in the hot path, filters reach the scan, no window over all
 readings in one partition."""
 
+from helpers import readings
 from wattline.operators import gaps, series
-from wattline.plans import jobs
+from wattline.plans import jobs, loading
+from wattline.sources.store import MEASUREMENTS_SCHEMA
 
 
 def plan_text(df):
@@ -50,3 +52,19 @@ def test_profile_reads_the_readings_once(spark, sf0001):
 def test_gap_detection_reads_the_readings_once_and_joins_nothing(spark, sf0001):
     text = plan_text(gaps.gap_pairs(jobs.readings(spark, sf0001)))
     assert text.count("FileScan parquet") == 1 and "Join" not in text
+
+
+def test_normalized_load_neither_joins_nor_shuffles_its_rows_again(spark):
+    """Both values of a time go to the quarantine, and so does a new value for a stored key."""
+    rows = [("A", "2013-01-01 00:00", 1.0), ("A", "2013-01-01 00:00", 2.0),
+            ("A", "2013-01-01 00:30", 3.0), ("A", "2013-01-01 00:30", 3.0)]
+    none = spark.createDataFrame([], MEASUREMENTS_SCHEMA)
+    fresh, rejected = loading.split_for_normalized_load(readings(spark, rows), none)
+    for part in (fresh, rejected):
+        assert "Join" not in plan_text(part) and "Exchange" not in plan_text(part)
+    assert [r.val for r in fresh.collect()] == [3.0]
+    assert sorted(r.val for r in rejected.collect()) == [1.0, 2.0]
+    later = readings(spark, [("A", "2013-01-01 00:30", 4.0), ("A", "2013-01-01 01:00", 5.0)])
+    fresh, rejected = loading.split_for_normalized_load(later, fresh)
+    assert [r.val for r in fresh.collect()] == [5.0]
+    assert [r.val for r in rejected.collect()] == [4.0]

@@ -44,11 +44,10 @@ def device_uuid(name: str | Column) -> Column:
     No namespace or version bits are set, so the id is a plain function of the name;
     case and spaces matter.
     """
-    return F.regexp_replace(
-        F.md5(F.encode(col_of(name), "UTF-8")),
-        r"^(.{8})(.{4})(.{4})(.{4})(.{12})$",
-        "$1-$2-$3-$4-$5",
-    )
+    h = F.md5(F.encode(col_of(name), "UTF-8"))
+    parts = [F.substring(h, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    dash = F.lit("-")
+    return F.concat(parts[0], *[c for part in parts[1:] for c in (dash, part)])
 
 
 def parse_timestamp_text(text: str | Column) -> Column:

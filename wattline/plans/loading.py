@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from wattline.operators.devices import derive_devices
 from wattline.plans.concurrent import run_together
 from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files
 from wattline.sources.store import READINGS_SCHEMA, TableStore, check_schema, \
-    checkpointed, truncate_tables
+    new_run_folder, truncate_tables
 
 ROW_GROUP_ROWS = 1_000_000
 MAX_NAME_LENGTH = 255
@@ -101,26 +101,40 @@ def load_store_readings(readings: DataFrame, store: TableStore) -> DataFrame:
     return store.read("raw", "readings")
 
 
-def split_for_normalized_load(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted measurements and quarantined rows of a batch of readings.
+def split_for_normalized_load(readings: DataFrame,
+                              measurements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New measurements and quarantined rows of a batch of readings.
 
     Exact repeats count once. A meter whose name exceeds 255 characters is rejected
     whole (rule ``name_length``); a ``(meter, ts)`` holding different values is rejected
-    with all its rows (rule ``key_conflict``). One aggregation per key finds both the
-    accepted value and the conflicts.
+    with all its rows, and so is a new value for a key that ``measurements`` holds (rule
+    ``key_conflict``). Batch and stored rows meet in one shuffle, by ranges of device and
+    time; what is left of them is written once for both outputs and keeps those ranges.
     """
     too_long = F.length("id") > MAX_NAME_LENGTH
-    # The per-key aggregate feeds both outputs, so it is checkpointed once.
-    keys = checkpointed(readings.where(~too_long).groupBy("id", "ts")
-                        .agg(F.min("val").alias("_lo"), F.max("val").alias("_hi")))
-    conflict = ~F.equal_null(F.col("_lo"), F.col("_hi"))
-    accepted = keys.where(~conflict).select("id", "ts", F.col("_lo").alias("val"))
-    conflicts = keys.where(conflict).select("id", "ts")
+    batch = readings.where(~too_long).select(
+        device_uuid("id").alias("device_id"), "id", "ts", "val", F.lit(False).alias("stored"))
+    held = measurements.select("device_id", F.lit(None).cast("string").alias("id"), "ts", "val",
+                               F.lit(True).alias("stored"))
+    key = Window.partitionBy("device_id", "ts")
+    new, old = F.expr("if(stored, null, val)"), F.expr("if(stored, val, null)")
+    rows = (batch.unionByName(held).repartitionByRange("device_id", "ts")
+            .withColumn("nth", F.row_number().over(key.orderBy("stored", "val")))
+            .withColumn("low", F.min(new).over(key)).withColumn("high", F.max(new).over(key))
+            .withColumn("known", F.max("stored").over(key))
+            .withColumn("old", F.max(old).over(key))
+            .withColumn("conflict", F.expr("NOT low <=> high"))
+            .where("NOT stored AND (conflict OR nth = 1 AND NOT (known AND low <=> old))")
+            .select("device_id", "id", "ts", F.expr("if(conflict, val, low)").alias("val"),
+                    F.expr("conflict OR known").alias("rejected")))
+    folder = new_run_folder(readings.sparkSession, "normalized_rows")
+    rows.write.option("compression", "zstd").parquet(folder)
+    split = readings.sparkSession.read.schema(rows.schema).parquet(folder)
     quarantined = (
         readings.where(too_long).select(F.lit("name_length").alias("rule"), "id", "ts", "val")
-        .unionByName(readings.join(conflicts, ["id", "ts"], "left_semi")
+        .unionByName(split.where("rejected")
                      .select(F.lit("key_conflict").alias("rule"), "id", "ts", "val")))
-    return accepted, quarantined
+    return split.where("NOT rejected").select("device_id", "ts", "val"), quarantined
 
 
 def load_normalized_layout(readings: DataFrame, store: TableStore) -> DataFrame:
@@ -138,26 +152,16 @@ def load_normalized_layout(readings: DataFrame, store: TableStore) -> DataFrame:
     fresh_devices = derive_devices(meters).join(existing.select("id"), "id", "left_anti")
 
     # Devices go in while the batch's keys are checked; facts follow their devices.
-    _, (accepted, quarantined) = run_together(
+    _, (fresh, quarantined) = run_together(
         lambda: store.append("core", "devices", fresh_devices, sort_within=["id"]),
-        lambda: split_for_normalized_load(batch))
-
-    stored = store.read("core", "measurements").select(
-        "device_id", "ts", F.col("val").alias("_stored"), F.lit(True).alias("_known"))
-    keyed = accepted.withColumn("device_id", device_uuid("id")).join(
-        stored, ["device_id", "ts"], "left")
-    fresh = keyed.where("_known IS NULL").select("device_id", "ts", "val")
-    changed = keyed.where("_known AND NOT val <=> _stored").select(
-        F.lit("key_conflict").alias("rule"), "id", "ts", "val")
+        lambda: split_for_normalized_load(batch, store.read("core", "measurements")))
+
     held = store.read("core", "quarantine").alias("h")
-    # Both outputs are settled before either table grows.
-    quarantined = checkpointed(quarantined.unionByName(changed).alias("q").join(
+    quarantined = quarantined.alias("q").join(
         held, F.expr("q.rule = h.rule AND q.id <=> h.id AND q.ts <=> h.ts AND q.val <=> h.val"),
-        "left_anti"))
+        "left_anti")
     run_together(
-        lambda: store.append("core", "measurements",
-                             fresh.repartitionByRange("device_id", "ts"),
-                             sort_within=["device_id", "ts"]),
+        lambda: store.append("core", "measurements", fresh, sort_within=["device_id", "ts"]),
         lambda: store.append("core", "quarantine", quarantined))
     return store.read("core", "measurements")
 
