@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wattline.llm.quality import IsolationForest, drop_poor, quality_verdicts
+from wattline.llm.quality import COUNTS, SHARE_GROUPS, IsolationForest, drop_poor, fit_forests, \
+    fit_rules, quality_verdicts, shares
 
 DOCS = "doc_id long, text string, kept string, n_words string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -85,3 +86,19 @@ def test_rows_that_stand_out_have_short_paths():
     forest = IsolationForest.fit(sample)
     far, near = forest.path_lengths(np.array([[9.0, 9.0], [0.0, 0.0]]))
     assert far < near - 2
+
+
+def test_forests_and_limits_come_from_every_row(spark):
+    """Made-up counts of 30,000 texts; one labelled text in a thousand is bad, full of signs."""
+    stats = spark.range(30_000, numPartitions=5).selectExpr(
+        "id AS doc_id", "100 + id % 97 AS n_words", "500 + id % 89 AS word_chars",
+        "IF(id % 1000 = 7, 90, id % 3) AS n_symbols", "id % 2 AS n_dup_lines",
+        "id % 5 AS n_repeat_words", "10L AS n_lines", "false AS base_failed")
+    rows = stats.toPandas()
+    values = shares({c: rows[c].to_numpy() for c in COUNTS})
+    for group, forest in zip(SHARE_GROUPS, fit_forests(stats), strict=True):
+        whole = IsolationForest.fit(np.stack([values[c] for c in group], axis=1))
+        assert np.array_equal(forest.path, whole.path), group
+    labels = stats.selectExpr("doc_id", "IF(doc_id % 1000 = 7, 0, 1) AS quality")
+    odd = fit_rules(stats, labels).odd(values)
+    assert np.array_equal(np.flatnonzero(odd), np.arange(7, 30_000, 1000))
