@@ -1,10 +1,12 @@
 """Physical plans: no Python in the hot path, filters reach the scan, no window over all
 readings in one partition."""
 
+import re
+
 from helpers import readings
 from wattline.operators import gaps, series
 from wattline.plans import jobs, loading
-from wattline.sources.store import MEASUREMENTS_SCHEMA
+from wattline.sources.store import MEASUREMENTS_SCHEMA, TableStore
 
 
 def plan_text(df):
@@ -68,3 +70,11 @@ def test_normalized_load_neither_joins_nor_shuffles_its_rows_again(spark):
     fresh, rejected = loading.split_for_normalized_load(later, fresh)
     assert [r.val for r in fresh.collect()] == [5.0]
     assert [r.val for r in rejected.collect()] == [4.0]
+
+
+def test_accounts_of_the_layouts_shuffle_readings_by_ranges(spark, sf0001, scratch):
+    store = TableStore(spark, scratch)
+    loading.load_store_readings(jobs.readings(spark, sf0001), store)
+    text = plan_text(loading.reconcile_layouts(store))
+    assert "rangepartitioning(id" in text
+    assert not re.search(r"hashpartitioning\(id#\d+, ts#", text)

@@ -186,7 +186,7 @@ def reconcile_layouts(store: TableStore) -> DataFrame:
     """
     energy = F.sum(F.col("val").cast("double"))
     single = F.expr(f"min_val <=> max_val AND length(id) <= {MAX_NAME_LENGTH}")
-    raw = (store.read("raw", "readings").groupBy("id", "ts")
+    raw = (store.read("raw", "readings").repartitionByRange("id", "ts").groupBy("id", "ts")
            .agg(F.count(F.lit(1)).alias("n"), energy.alias("kwh"),
                 F.min("val").alias("min_val"), F.max("val").alias("max_val"))
            .groupBy("id").agg(F.sum("n").alias("raw_rows"), F.sum("kwh").alias("raw_kwh"),
