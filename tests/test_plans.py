@@ -78,3 +78,8 @@ def test_accounts_of_the_layouts_shuffle_readings_by_ranges(spark, sf0001, scrat
     text = plan_text(loading.reconcile_layouts(store))
     assert "rangepartitioning(id" in text
     assert not re.search(r"hashpartitioning\(id#\d+, ts#", text)
+
+
+def test_compaction_shuffles_rows_once_by_ranges(spark, sf0001):
+    text = plan_text(series.compact_timeseries(jobs.stored_series(spark, sf0001)))
+    assert text.count("Exchange") == 1 and "rangepartitioning(id" in text

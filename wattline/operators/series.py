@@ -2,8 +2,8 @@
 
 The series table is appended by every model run, so keys repeat until compaction keeps
 one row per ``(id, ts)``: the newest ``loaded_at``, then a real row over a synthetic one,
-then the larger ``val``. Compaction partitions by ``(id, day)``, the same buckets the
-next-row window uses, so compaction plus neighbours cost one shuffle of the table.
+then the larger ``val``. Where neighbours follow, compaction uses the blocks of the next-row
+window, so both cost one shuffle of the table.
 """
 
 from __future__ import annotations
@@ -48,22 +48,31 @@ def build_timeseries(readings: DataFrame, fills: DataFrame,
     return tag_provenance(readings, False, t).unionByName(tag_provenance(fills, True, t))
 
 
+def _winners(rows: DataFrame, *key: str) -> DataFrame:
+    """The row of each key that compaction keeps."""
+    w = Window.partitionBy(*key).orderBy(
+        F.col("loaded_at").desc(), F.col("is_synthetic").asc(), F.col("val").desc())
+    return (rows.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn")
+            .withColumn("val", F.col("val").cast("double")))
+
+
 def _compacted(series: DataFrame) -> DataFrame:
     """Compacted rows, still carrying ``_block`` and partitioned by ``(id, _block)``."""
-    part = block_partitioned(series.select(*SERIES_COLUMNS))
     # (id, _block, ts) is the key (id, ts): _block is a function of ts. Keeping _block in the
     # window key lets the (id, _block) partitioning serve this window and later ones.
-    w = Window.partitionBy("id", BLOCK, "ts").orderBy(
-        F.col("loaded_at").desc(), F.col("is_synthetic").asc(), F.col("val").desc())
-    return (part.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn")
-            .withColumn("val", F.col("val").cast("double")))
+    return _winners(block_partitioned(series.select(*SERIES_COLUMNS)), "id", BLOCK, "ts")
 
 
 def compact_timeseries(series: DataFrame) -> DataFrame:
     """One row per ``(id, ts)``: newest ``loaded_at``, then real over synthetic, then larger
-    ``val``. Idempotent and independent of row order."""
-    return _compacted(series).select(*SERIES_COLUMNS)
+    ``val``. Idempotent and independent of row order.
+
+    The rows are shuffled once, by ranges of meter and time: neighbours compress well on the
+    way, and written files hold narrow ranges of both.
+    """
+    ranges = series.select(*SERIES_COLUMNS).repartitionByRange("id", "ts")
+    return _winners(ranges, "id", "ts").select(*SERIES_COLUMNS)
 
 
 def compacted_neighbours(series: DataFrame) -> DataFrame:
