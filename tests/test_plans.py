@@ -56,6 +56,11 @@ def test_gap_detection_reads_the_readings_once_and_joins_nothing(spark, sf0001):
     assert text.count("FileScan parquet") == 1 and "Join" not in text
 
 
+def test_gap_detection_shuffles_readings_once_by_ranges(spark, sf0001):
+    text = plan_text(gaps.gap_pairs(jobs.readings(spark, sf0001)))
+    assert text.count("Exchange") == 2 and text.count("Exchange rangepartitioning(id") == 1
+
+
 def test_normalized_load_neither_joins_nor_shuffles_its_rows_again(spark):
     """Both values of a time go to the quarantine, and so does a new value for a stored key."""
     rows = [("A", "2013-01-01 00:00", 1.0), ("A", "2013-01-01 00:00", 2.0),

@@ -68,12 +68,15 @@ def gaps_between(runs: DataFrame, step_minutes: int = 30) -> DataFrame:
 def gap_pairs(readings: DataFrame) -> DataFrame:
     """Unnumbered gaps: ``id, ts, next_ts, val, next_val`` (values as double).
 
-    The readings are shuffled once, by meter and day and with no other columns, and reduced to
-    runs without a gap. The window over a whole meter holds the runs only, at most 48 a day.
+    The readings are shuffled once, by ranges of meter and day, which compress well, and with no
+    other columns. They are reduced to runs without a gap. The window over a whole meter holds
+    the runs only, at most 48 a day.
     """
-    rows = (readings.where("id IS NOT NULL AND ts IS NOT NULL")
-            .select("id", F.to_date("ts").alias("day"), "ts", "val").repartition("id", "day"))
-    return gaps_between(_joined(rows.withColumn("last", F.struct("ts", "val")), 30))
+    day = F.to_date("ts")
+    rows = (readings.where("id IS NOT NULL AND ts IS NOT NULL").select("id", "ts", "val")
+            .repartitionByRange("id", day))
+    return gaps_between(_joined(rows.select(
+        "id", day.alias("day"), "ts", "val", F.struct("ts", "val").alias("last")), 30))
 
 
 def number_gaps(gaps: DataFrame) -> DataFrame:
