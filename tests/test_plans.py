@@ -3,9 +3,9 @@ readings in one partition."""
 
 import re
 
-from helpers import readings
+from helpers import readings, t
 from wattline.operators import gaps, series
-from wattline.plans import jobs, loading
+from wattline.plans import jobs, loading, model_build
 from wattline.sources.store import MEASUREMENTS_SCHEMA, TableStore
 
 
@@ -61,6 +61,15 @@ def test_gap_detection_shuffles_readings_once_by_ranges(spark, sf0001):
     assert text.count("Exchange") == 2 and text.count("Exchange rangepartitioning(id") == 1
 
 
+def test_series_rows_are_appended_without_a_sort(spark, scratch):
+    times = ["2013-01-01 01:00", "2013-01-01 00:00", "2013-01-01 00:30"]
+    r = readings(spark, [("A", ts, 1.0) for ts in times]).coalesce(1)
+    built = model_build.build_gap_filled_series(r, TableStore(spark, f"{scratch}/a"), times[0])
+    added = model_build.append_timeseries_run(TableStore(spark, f"{scratch}/b"), r, None, times[0])
+    for rows in (built, added):
+        assert [x.ts for x in rows.collect()] == [t(ts) for ts in times]
+
+
 def test_normalized_load_neither_joins_nor_shuffles_its_rows_again(spark):
     """Both values of a time go to the quarantine, and so does a new value for a stored key."""
     rows = [("A", "2013-01-01 00:00", 1.0), ("A", "2013-01-01 00:00", 2.0),

@@ -58,8 +58,9 @@ def build_gap_filled_series(readings: DataFrame, store: TableStore,
                               sort_within=["id", "gap_id", "ts"]))
     fills = store.read("gaps", "fills")
 
-    run_rows = build_timeseries(readings, fills, t)
-    store.append("main", "timeseries", run_rows, sort_within=["id", "ts"])
+    # The rows keep the order of their tables: sorting whole file splits would spill to disk.
+    # Compaction deals the table out by meter and time.
+    store.append("main", "timeseries", build_timeseries(readings, fills, t))
     return store.read("main", "timeseries").where(F.col("loaded_at") == t)
 
 
@@ -77,7 +78,7 @@ def append_timeseries_run(store: TableStore, real: DataFrame, synthetic: DataFra
     rows = build_timeseries(real, synthetic, t) if synthetic is not None else \
         real.select("id", "ts", F.col("val").cast("double").alias("val"),
                     t.alias("loaded_at"), F.lit(False).alias("is_synthetic"))
-    store.append("main", "timeseries", rows, sort_within=["id", "ts"])
+    store.append("main", "timeseries", rows)
     return store.read("main", "timeseries")
 
 
