@@ -61,6 +61,17 @@ def test_gap_detection_shuffles_readings_once_by_ranges(spark, sf0001):
     assert text.count("Exchange") == 2 and text.count("Exchange rangepartitioning(id") == 1
 
 
+def test_fit_by_month_never_shuffles_single_readings(spark, sf0001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        text = plan_text(jobs.profile_fit_by_month(spark, sf0001))
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
 def test_series_rows_are_appended_without_a_sort(spark, scratch):
     times = ["2013-01-01 01:00", "2013-01-01 00:00", "2013-01-01 00:30"]
     r = readings(spark, [("A", ts, 1.0) for ts in times]).coalesce(1)

@@ -204,13 +204,14 @@ def fit_by_month(readings: DataFrame, folds: int = 5) -> DataFrame:
     n_hidden, n_filled, bias, rmse, relative_error`` (sum of absolute errors over the sum of
     absolute readings), all errors over the filled readings.
 
-    The profile is bounded by the calendar and broadcast. A meter's factors meet its single
-    readings, in a join that Spark can split where a meter is hot.
+    The profile is bounded by the calendar. It is broadcast, and so are the meters' numbers and
+    means, a few rows per meter: the single readings are never shuffled, so those of a hot meter
+    don't meet in one task.
     """
     r = _values(readings)
     meters = numbered(r.select("id").distinct(), ["id"], "number")
     day = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
-    r = r.join(meters, "id").withColumn("fold", F.pmod(day + F.col("number"), F.lit(folds)))
+    r = r.join(F.broadcast(meters), "id").withColumn("fold", F.pmod(day + F.col("number"), F.lit(folds)))
 
     def rest(part: Window, whole: Window) -> Column:
         """The mean over ``whole`` without ``part``; null if nothing is left."""
@@ -226,7 +227,8 @@ def fit_by_month(readings: DataFrame, folds: int = 5) -> DataFrame:
         "id", "fold", rest(Window.partitionBy("id", "fold"), Window.partitionBy("id"))
         .alias("mean"))
     hidden = (r.where(F.col("ts") == floor_hour("ts"))
-              .join(F.broadcast(profile), ["cal", "fold"]).join(means, ["id", "fold"]))
+              .join(F.broadcast(profile), ["cal", "fold"])
+              .join(F.broadcast(means), ["id", "fold"]))
     fill = F.when(F.col("g") != 0, F.col("p") * F.col("mean") / F.col("g"))
     error = F.col("fill") - F.col("v")
     totals = (hidden.withColumn("fill", fill).groupBy(F.month("ts").alias("month"))
