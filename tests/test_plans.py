@@ -81,6 +81,18 @@ def test_series_rows_are_appended_without_a_sort(spark, scratch):
         assert [x.ts for x in rows.collect()] == [t(ts) for ts in times]
 
 
+def test_storage_report_builds_from_the_clustered_table(spark, sf0001, monkeypatch):
+    files, build = [], model_build.build_gap_filled_series
+
+    def noted(r, *rest):
+        files.extend(r.inputFiles())
+        return build(r, *rest)
+
+    monkeypatch.setattr(model_build, "build_gap_filled_series", noted)
+    jobs.store_storage_report(spark, sf0001)
+    assert files and all("/raw/readings/" in f for f in files)
+
+
 def test_normalized_load_neither_joins_nor_shuffles_its_rows_again(spark):
     """Both values of a time go to the quarantine, and so does a new value for a stored key."""
     rows = [("A", "2013-01-01 00:00", 1.0), ("A", "2013-01-01 00:00", 2.0),

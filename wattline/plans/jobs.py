@@ -416,9 +416,8 @@ def store_storage_report(spark, tables_dir, run_time=DEFAULT_RUN_TIME):
     """Builds the store from the readings, then reports its tables' storage from the
     Parquet footers: rows, latest change, disk size and compression, largest first."""
     store = new_store(spark, "store_storage_report")
-    r = readings(spark, tables_dir)
-    loading.load_store_readings(r, store)
-    model_build.build_gap_filled_series(r, store, run_time)
+    raw = loading.load_store_readings(readings(spark, tables_dir), store)
+    model_build.build_gap_filled_series(raw, store, run_time)
     return reports.storage_report(footers.store_parts(spark, store), name_patterns=("",))
 
 
