@@ -4,7 +4,7 @@ readings in one partition."""
 import re
 
 from helpers import readings, t
-from wattline.operators import gaps, series
+from wattline.operators import devices, gaps, series
 from wattline.plans import jobs, loading, model_build
 from wattline.sources.store import MEASUREMENTS_SCHEMA, TableStore
 
@@ -109,6 +109,25 @@ def test_normalized_load_neither_joins_nor_shuffles_its_rows_again(spark):
     assert [r.val for r in rejected.collect()] == [4.0]
 
 
+def test_normalized_load_shuffles_and_sorts_no_texts(spark, monkeypatch):
+    """Stored measurements of meters outside the batch change nothing."""
+    batch = readings(spark, [("A", "2013-01-01 00:00", 1.0), ("C", "2013-01-01 00:00", 2.0)])
+    stored = devices.to_measurements(readings(spark, [("B", "2013-01-01 00:00", 3.0),
+                                                      ("C", "2013-01-01 00:00", 2.0)]))
+    dealt, deal = [], type(batch).repartitionByRange
+
+    def noted(df, *keys):
+        dealt.append(dict(df.dtypes))
+        return deal(df, *keys)
+
+    monkeypatch.setattr(type(batch), "repartitionByRange", noted)
+    fresh, rejected = loading.split_for_normalized_load(batch, stored)
+    by_time = [types for types in dealt if "ts" in types]
+    assert by_time and all("string" not in types.values() for types in by_time)
+    assert [r.device_id for r in fresh.collect()] == [devices.uuid_of_name("A")]
+    assert rejected.isEmpty()
+
+
 def test_accounts_of_the_layouts_shuffle_readings_by_ranges(spark, sf0001, scratch):
     store = TableStore(spark, scratch)
     loading.load_store_readings(jobs.readings(spark, sf0001), store)

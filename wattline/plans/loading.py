@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from wattline.functions import device_uuid
 from wattline.operators.devices import derive_devices
+from wattline.operators.neighbours import numbered
 from wattline.plans.concurrent import run_together
 from wattline.sources.halfhourly import STUDY_YEARS, clean_readings, rejected_files
 from wattline.sources.store import READINGS_SCHEMA, TableStore, check_schema, \
@@ -112,20 +113,28 @@ def split_for_normalized_load(readings: DataFrame,
     time; what is left of them is written once for both outputs and keeps those ranges.
     """
     too_long = F.length("id") > MAX_NAME_LENGTH
-    batch = readings.where(~too_long).select(
-        device_uuid("id").alias("device_id"), "id", "ts", "val", F.lit(False).alias("stored"))
-    held = measurements.select("device_id", F.lit(None).cast("string").alias("id"), "ts", "val",
-                               F.lit(True).alias("stored"))
-    key = Window.partitionBy("device_id", "ts")
+    accepted = readings.where(~too_long)
+    # A number in the order of the device ids stands for both texts, so that rows are small to
+    # shuffle and sort. The table of numbers has one row per meter.
+    meters = F.broadcast(numbered(derive_devices(accepted), ["id"], "meter").select(
+        F.col("id").alias("device_id"), "name", "meter"))
+    batch = accepted.join(meters, F.col("id") == F.col("name")).select(
+        "meter", "ts", "val", F.lit(False).alias("stored"))
+    held = measurements.join(meters, "device_id").select(
+        "meter", "ts", "val", F.lit(True).alias("stored"))
+    # All windows share one order, so that Spark passes over the rows once.
+    key = Window.partitionBy("meter", "ts").orderBy("stored", "val")
+    whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     new, old = F.expr("if(stored, null, val)"), F.expr("if(stored, val, null)")
-    rows = (batch.unionByName(held).repartitionByRange("device_id", "ts")
-            .withColumn("nth", F.row_number().over(key.orderBy("stored", "val")))
-            .withColumn("low", F.min(new).over(key)).withColumn("high", F.max(new).over(key))
-            .withColumn("known", F.max("stored").over(key))
-            .withColumn("old", F.max(old).over(key))
+    rows = (batch.unionByName(held).repartitionByRange("meter", "ts")
+            .withColumns({"nth": F.row_number().over(key),
+                          "low": F.min(new).over(whole), "high": F.max(new).over(whole),
+                          "known": F.max("stored").over(whole), "old": F.max(old).over(whole)})
             .withColumn("conflict", F.expr("NOT low <=> high"))
             .where("NOT stored AND (conflict OR nth = 1 AND NOT (known AND low <=> old))")
-            .select("device_id", "id", "ts", F.expr("if(conflict, val, low)").alias("val"),
+            .join(meters, "meter")
+            .select("device_id", F.col("name").alias("id"), "ts",
+                    F.expr("if(conflict, val, low)").alias("val"),
                     F.expr("conflict OR known").alias("rejected")))
     folder = new_run_folder(readings.sparkSession, "normalized_rows")
     rows.write.option("compression", "zstd").parquet(folder)
@@ -160,8 +169,9 @@ def load_normalized_layout(readings: DataFrame, store: TableStore) -> DataFrame:
     quarantined = quarantined.alias("q").join(
         held, F.expr("q.rule = h.rule AND q.id <=> h.id AND q.ts <=> h.ts AND q.val <=> h.val"),
         "left_anti")
+    # The checked rows are in order of device and time already.
     run_together(
-        lambda: store.append("core", "measurements", fresh, sort_within=["device_id", "ts"]),
+        lambda: store.append("core", "measurements", fresh),
         lambda: store.append("core", "quarantine", quarantined))
     return store.read("core", "measurements")
 
