@@ -4,7 +4,7 @@ readings in one partition."""
 import re
 
 from helpers import readings, t
-from wattline.operators import devices, gaps, series
+from wattline.operators import devices, gaps, profile, series
 from wattline.plans import jobs, loading, model_build
 from wattline.sources.store import MEASUREMENTS_SCHEMA, TableStore
 
@@ -139,3 +139,22 @@ def test_accounts_of_the_layouts_shuffle_readings_by_ranges(spark, sf0001, scrat
 def test_compaction_shuffles_rows_once_by_ranges(spark, sf0001):
     text = plan_text(series.compact_timeseries(jobs.stored_series(spark, sf0001)))
     assert text.count("Exchange") == 1 and "rangepartitioning(id" in text
+
+
+def test_duplicate_check_sums_the_readings_in_one_pass(spark, sf0001):
+    """The final step reads the gaps and, for the keys, the readings; sums are stored by then."""
+    text = plan_text(jobs.check_no_duplicates(spark, sf0001))
+    assert text.count("meter_readings.parquet") == 1
+
+
+def test_sums_of_one_pass_give_the_same_factors_and_profile(spark):
+    """Null meters, times and values, repeats and a leap day included."""
+    r = readings(spark, [
+        ("A", "2012-02-29 00:00", 1.0), ("A", "2013-01-01 00:00", 2.0),
+        (None, "2013-01-01 00:30", 4.0), ("A", "2013-01-01 00:00", 2.0), ("B", None, 8.0),
+        ("C", "2013-01-02 05:10", None), (None, None, None), ("B", "2012-01-01 00:00", -1.0)])
+    for rows in (r, r.limit(0)):
+        sums = profile.fleet_sums(rows)
+        for job in (profile.participants, profile.standard_load_profile):
+            got, want = job(rows, sums).collect(), job(rows).collect()
+            assert sorted(map(str, got)) == sorted(map(str, want))

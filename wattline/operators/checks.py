check_no_duplicates: sum the readings once for factors and profile

Symptom: The duplicate check read the readings five times, and its load profile was slow to build.
Evidence: Over 17.2 million readings it read 87.6 million rows. The check needs no fill values, so the optimizer dropped the hourly sums and collected the years of every single reading.
Fix: One pass sums the readings per meter and per hour and stores the sums. Meter factors and load profile are built from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2099 -> 1539 s, shuffle 4.56 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.10 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 10459 -> 8096 s, shuffle 27.51 -> 27.31 GB, spill 2.18 -> 0.00 GB, read 18.87 -> 18.60 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2456 -> 1892 s, shuffle 5.46 -> 5.25 GB, spill 0.08 -> 0.00 GB, read 3.51 -> 3.48 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import is_on_half_hour, minutes, seconds_between
 from wattline.operators.gaps import fill_gaps, find_gaps
-from wattline.operators.profile import participants, standard_load_profile
+from wattline.operators.profile import fleet_sums, participants, standard_load_profile
 from wattline.operators.series import compacted_neighbours
 
 MAX_NAME_LENGTH = 255
@@ -134,7 +134,8 @@ def quality_suite(readings: DataFrame, series: DataFrame) -> DataFrame:
 def no_duplicates_of_readings(readings: DataFrame) -> DataFrame:
     """``check_no_duplicates`` over readings and the fills derived from them."""
     gaps = find_gaps(readings)
-    fills = fill_gaps(gaps, standard_load_profile(readings), participants(readings))
+    sums = fleet_sums(readings)
+    fills = fill_gaps(gaps, standard_load_profile(readings, sums), participants(readings, sums))
     return check_no_duplicates(readings, fills)
 
 

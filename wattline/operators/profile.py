@@ -31,15 +31,33 @@ def relative_to_global_mean(meter_means: DataFrame, global_means: DataFrame,
             .drop("global_mean"))
 
 
-def participants(readings: DataFrame) -> DataFrame:
+def fleet_sums(readings: DataFrame) -> DataFrame:
+    """Largest value, sum and count of ``val`` per meter and per hour of each date, checkpointed.
+
+    One pass over the readings, for jobs that need both ``participants`` and
+    ``standard_load_profile``. Rows of a meter have ``of_meter`` set, the others are hours.
+    """
+    rows = readings.select("id", "val", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
+    return checkpointed(
+        rows.groupingSets([["id"], ["date", "hour"]], "id", "date", "hour")
+        .agg(F.max("val").alias("p_max"), F.sum("val").alias("s"), F.count("val").alias("n"),
+             (F.grouping("id") == 0).alias("of_meter")))
+
+
+def participants(readings: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Per meter: ``p_max`` (largest value) and ``scaling_factor`` = meter mean / global mean.
 
-    The factor is null when the global mean is 0. The readings are read once; the global mean
-    comes from the meters' sums, which are checkpointed.
+    The factor is null when the global mean is 0. The readings are read once, or not at all
+    when their ``fleet_sums`` are given; the global mean comes from the meters' sums, which are
+    checkpointed.
     """
-    per_meter = checkpointed(readings.groupBy("id").agg(
-        F.max("val").cast("double").alias("p_max"), F.sum("val").cast("double").alias("s"),
-        F.count("val").alias("n")))
+    if sums is None:
+        sums = checkpointed(readings.groupBy("id").agg(
+            F.max("val").alias("p_max"), F.sum("val").alias("s"), F.count("val").alias("n")))
+    else:
+        sums = sums.where("of_meter")
+    per_meter = sums.select("id", F.col("p_max").cast("double").alias("p_max"),
+                            F.col("s").cast("double").alias("s"), "n")
     overall = per_meter.agg((F.sum("s") / F.sum("n")).alias("global_mean"))
     return relative_to_global_mean(per_meter.withColumn("meter_mean", F.col("s") / F.col("n")),
                                    overall).select("id", "p_max", "scaling_factor")
@@ -61,16 +79,22 @@ def calendar_hour_means(readings: DataFrame) -> DataFrame:
             .agg(exact_mean("val").alias("val")))
 
 
-def standard_load_profile(readings: DataFrame) -> DataFrame:
+def standard_load_profile(readings: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """The calendar-hour means placed at that hour in every observed year: ``dt, ts, val``.
 
-    One pass over the readings: sums per hour of each year give both the means and the
-    years. All that follows is bounded by the calendar. 29 February is skipped in non-leap
-    years; hours nobody observed are absent.
+    One pass over the readings, or none when their ``fleet_sums`` are given: sums per hour of
+    each year give both the means and the years. All that follows is bounded by the calendar.
+    29 February is skipped in non-leap years; hours nobody observed are absent.
     """
-    hours = readings.groupBy(
-        F.year("ts").alias("year"), F.month("ts").alias("month"), F.dayofmonth("ts").alias("day"),
-        F.hour("ts").alias("hour")).agg(F.sum("val").alias("s"), F.count("val").alias("n"))
+    if sums is None:
+        hours = readings.groupBy(
+            F.year("ts").alias("year"), F.month("ts").alias("month"),
+            F.dayofmonth("ts").alias("day"), F.hour("ts").alias("hour")).agg(
+            F.sum("val").alias("s"), F.count("val").alias("n"))
+    else:
+        hours = sums.where("NOT of_meter").select(
+            F.year("date").alias("year"), F.month("date").alias("month"),
+            F.dayofmonth("date").alias("day"), "hour", "s", "n")
     means = hours.groupBy("month", "day", "hour").agg(
         (F.sum("s").cast("double") / F.sum("n")).alias("val"),
         F.sort_array(F.collect_set("year")).alias("own"))
