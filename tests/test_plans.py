@@ -158,3 +158,20 @@ def test_sums_of_one_pass_give_the_same_factors_and_profile(spark):
         for job in (profile.participants, profile.standard_load_profile):
             got, want = job(rows, sums).collect(), job(rows).collect()
             assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_model_build_sums_the_readings_in_one_pass(spark, scratch, monkeypatch):
+    """Factors and profile are derived from stored sums, not from the readings again."""
+    r = readings(spark, [("A", "2013-01-01 00:00", 1.0), ("A", "2013-01-01 03:00", 3.0)])
+    r.write.parquet(f"{scratch}/readings")
+    store, replace, plans = TableStore(spark, f"{scratch}/store"), TableStore.replace, {}
+
+    def noted(self, database, table, df, *args, **kwargs):
+        plans[table] = plan_text(df)
+        return replace(self, database, table, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "replace", noted)
+    model_build.build_gap_filled_series(spark.read.parquet(f"{scratch}/readings"), store)
+    for table in ("participants", "standard_load_profile"):
+        assert "FileScan parquet" not in plans[table]
+    assert [x.scaling_factor for x in store.read("main", "participants").collect()] == [1.0]

@@ -9,7 +9,8 @@ Level 2: gap day slices and gap bounds (from gaps).
 Level 3: fills (from gaps, profile and participants).
 Level 4: the run's real and synthetic rows, appended to the series table.
 
-The tables of one level do not depend on each other and are written concurrently.
+The tables of one level do not depend on each other and are written concurrently. Participants
+and profile come from the same sums, which one pass over the readings gives.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators.gaps import fill_gaps, find_gaps, gap_bounds, split_gaps_by_day
-from wattline.operators.profile import participants, standard_load_profile
+from wattline.operators.profile import fleet_sums, participants, standard_load_profile
 from wattline.operators.series import build_timeseries, compact_timeseries, \
     run_time_literal
 from wattline.plans.concurrent import run_together
@@ -38,11 +39,14 @@ def build_gap_filled_series(readings: DataFrame, store: TableStore,
     t = run_time_literal(run_time)
     readings = readings.select("id", "ts", "val")
 
+    def replace_fleet_tables() -> None:
+        sums = fleet_sums(readings)
+        store.replace("main", "participants", participants(readings, sums), sort_within=["id"])
+        store.replace("profile", "standard_load_profile", standard_load_profile(readings, sums),
+                      sort_within=["ts"])
+
     run_together(
-        lambda: store.replace("main", "participants", participants(readings),
-                              sort_within=["id"]),
-        lambda: store.replace("profile", "standard_load_profile",
-                              standard_load_profile(readings), sort_within=["ts"]),
+        replace_fleet_tables,
         lambda: store.replace("gaps", "gaps", find_gaps(readings),
                               sort_within=["id", "gap_id"]))
     parts = store.read("main", "participants")
