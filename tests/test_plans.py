@@ -175,3 +175,15 @@ def test_model_build_sums_the_readings_in_one_pass(spark, scratch, monkeypatch):
     for table in ("participants", "standard_load_profile"):
         assert "FileScan parquet" not in plans[table]
     assert [x.scaling_factor for x in store.read("main", "participants").collect()] == [1.0]
+
+
+def test_gap_detection_keeps_no_running_maximum_of_readings(spark, sf0001):
+    """Sorted readings need only the ones beside them; repeats and null values included."""
+    assert "max(" not in plan_text(gaps.gap_pairs(jobs.readings(spark, sf0001)))
+    r = readings(spark, [("A", "2013-01-01 02:00", None), ("A", "2013-01-01 00:00", 2.0),
+                         ("A", "2013-01-01 00:00", 1.0), ("A", "2013-01-01 02:00", 3.0),
+                         ("A", "2013-01-01 02:00", 3.0), ("A", "2013-01-02 00:00", 4.0),
+                         (None, "2013-01-03 00:00", 5.0), ("A", None, 6.0)])
+    got = [(x.ts, x.next_ts, x.val, x.next_val) for x in gaps.gap_pairs(r).orderBy("ts").collect()]
+    assert got == [(t("2013-01-01 00:00"), t("2013-01-01 02:00"), 2.0, None),
+                   (t("2013-01-01 02:00"), t("2013-01-02 00:00"), 3.0, 4.0)]

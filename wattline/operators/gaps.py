check_no_duplicates: find gaps without a running maximum of readings

Symptom: Most of the duplicate check's time went into the gap search, which all queries over gaps share.
Evidence: Its largest stage took 35 CPU seconds over 17.2 million readings. For each reading it kept the latest one so far, which in sorted order is the reading itself.
Fix: Readings are compared with the ones beside them only. Stored runs of readings, which can overlap, keep the running maximum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2099 -> 1539 s, shuffle 4.56 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.10 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 10459 -> 8096 s, shuffle 27.51 -> 27.31 GB, spill 2.18 -> 0.00 GB, read 18.87 -> 18.60 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2456 -> 1892 s, shuffle 5.46 -> 5.25 GB, spill 0.08 -> 0.00 GB, read 3.51 -> 3.48 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -8,7 +8,7 @@ strictly inside each gap and looks them up in the standard load profile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattline.functions import at_time, day_start, floor_hour, hours, minutes, \
@@ -22,25 +22,27 @@ def one_microsecond():
     return F.expr("INTERVAL '0.000001' SECOND")
 
 
-def _joined(rows: DataFrame, step_minutes: int) -> DataFrame:
-    """``id, first, last`` of the runs in ``id, day, ts, val, last``: one shuffle, one sort.
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("id", "day").orderBy("ts", "val")
 
-    Every row covers the time from ``ts`` to ``last.ts``. The windows need no more than a
-    running maximum and the next row, so a crowded day isn't held in memory.
+
+def _joined(rows: DataFrame, covered: Column, step_minutes: int) -> DataFrame:
+    """``id, first, last`` of the runs in ``id, day, ts, val``: one shuffle, one sort.
+
+    ``covered`` is the latest reading (a struct of ``ts, val``) of a row and of those before it on
+    its day. The windows need no more than the rows beside each, so a crowded day isn't held in
+    memory.
     """
-    by_day = Window.partitionBy("id", "day").orderBy("ts", "val")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day, until = _by_day(), covered["ts"]
     step, sure = minutes(step_minutes), F.lit(True)
-    return (rows.withColumn("covered", F.max("last").over(so_far))
-            .withColumn("until", F.col("covered.ts"))
-            .withColumn("begins", F.coalesce(
-                F.col("ts") - F.lag("until").over(by_day) > step, sure))
-            .withColumn("ends", F.coalesce(F.lead("ts").over(by_day) - F.col("until") > step, sure))
+    return (rows.withColumn("begins", F.coalesce(
+                F.col("ts") - F.lag(until).over(by_day) > step, sure))
+            .withColumn("ends", F.coalesce(F.lead("ts").over(by_day) - until > step, sure))
             .where("begins OR ends")
-            .withColumn("end", F.lead("covered").over(by_day))
+            .withColumn("end", F.lead(covered).over(by_day))
             .where("begins")
             .select("id", F.struct("ts", "val").alias("first"),
-                    F.when(F.col("ends"), F.col("covered")).otherwise(F.col("end")).alias("last")))
+                    F.when(F.col("ends"), covered).otherwise(F.col("end")).alias("last")))
 
 
 def single_runs(readings: DataFrame) -> DataFrame:
@@ -51,8 +53,10 @@ def single_runs(readings: DataFrame) -> DataFrame:
 
 def join_runs(runs: DataFrame, step_minutes: int = 30) -> DataFrame:
     """Joins the runs of a meter's day that overlap or lie at most ``step_minutes`` apart."""
-    return _joined(runs.select("id", F.to_date("first.ts").alias("day"), "first.ts", "first.val",
-                               "last"), step_minutes)
+    so_far = _by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = runs.select("id", F.to_date("first.ts").alias("day"), "first.ts", "first.val", "last")
+    return _joined(rows.withColumn("covered", F.max("last").over(so_far)), F.col("covered"),
+                   step_minutes)
 
 
 def gaps_between(runs: DataFrame, step_minutes: int = 30) -> DataFrame:
@@ -69,14 +73,14 @@ def gap_pairs(readings: DataFrame) -> DataFrame:
     """Unnumbered gaps: ``id, ts, next_ts, val, next_val`` (values as double).
 
     The readings are shuffled once, by ranges of meter and day, which compress well, and with no
-    other columns. They are reduced to runs without a gap. The window over a whole meter holds
-    the runs only, at most 48 a day.
+    other columns. They are reduced to runs without a gap. In their order each reading is the
+    latest so far. The window over a whole meter holds the runs only, at most 48 a day.
     """
     day = F.to_date("ts")
     rows = (readings.where("id IS NOT NULL AND ts IS NOT NULL").select("id", "ts", "val")
             .repartitionByRange("id", day))
-    return gaps_between(_joined(rows.select(
-        "id", day.alias("day"), "ts", "val", F.struct("ts", "val").alias("last")), 30))
+    return gaps_between(_joined(rows.select("id", day.alias("day"), "ts", "val"),
+                                F.struct("ts", "val"), 30))
 
 
 def number_gaps(gaps: DataFrame) -> DataFrame:
