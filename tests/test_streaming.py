@@ -40,6 +40,25 @@ def test_gap_stream_retracts_closed_gaps(spark, scratch):
         rows_of(gaps.gap_pairs(first.unionByName(late)))
 
 
+def test_first_batch_of_a_stream_is_read_once(spark, scratch):
+    """An empty table has no days to look up. Rows without a time change nothing."""
+    landing, cp = os.path.join(scratch, "landing"), os.path.join(scratch, "cp")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    first, late = readings(spark, READINGS), readings(spark, LATE)
+    land(readings(spark, [("A", None, 1.0)]), landing, "f0")
+    sj.run_available(sj.gap_detection_stream(spark, f"{landing}/*", store, cp))
+    assert rows_of(sj.read_gaps(spark, store)) == []
+    land(first, landing, "f1")
+    query = sj.gap_detection_stream(spark, f"{landing}/*", store, cp)
+    sj.run_available(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(READINGS)
+    for name, rows in (("f2", late), ("f3", readings(spark, [(None, None, 1.0)]))):
+        land(rows, landing, name)
+        sj.run_available(sj.gap_detection_stream(spark, f"{landing}/*", store, cp))
+        assert rows_of(sj.read_gaps(spark, store)) == \
+            rows_of(gaps.gap_pairs(first.unionByName(late)))
+
+
 def test_daily_stream_updates_late_days(spark, scratch):
     landing, cp = os.path.join(scratch, "landing"), os.path.join(scratch, "cp")
     store = TableStore(spark, os.path.join(scratch, "store"))

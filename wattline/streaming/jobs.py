@@ -136,14 +136,18 @@ class DayTable:
               combine: Callable[[DataFrame], DataFrame]) -> None:
         """Writes ``combine`` of the stored and the new rows of each day in ``rows``.
 
-        ``day`` gives a row's day. Only the list of touched days reaches the driver. Days are
-        dealt out to tasks by size, so a large one gets several files.
+        ``day`` gives a row's day. Only the list of touched days reaches the driver, and the rows
+        are read for it only if the table holds any day. Days are dealt out to tasks by size, so
+        a large one gets several files.
         """
-        days = {str(r[0]) for r in rows.select(day).distinct().collect() if r[0] is not None}
-        if not days:
-            return
         new = rows.where(day.isNotNull()).select(*self.schema.names)
-        merged = combine(self.read(batch_id, days).unionByName(new))
+        if held := set(self._current(batch_id)):
+            days = {str(r[0]) for r in new.select(day).distinct().collect()}
+            if not days:
+                return
+            if days & held:
+                new = self.read(batch_id, days).unionByName(new)
+        merged = combine(new)
         (merged.select(*self.schema.names, day.alias(DAY)).hint("rebalance", DAY)
          .write.mode("overwrite").option("compression", "zstd").partitionBy(DAY)
          .parquet(f"{self.path}/batch={batch_id}"))
